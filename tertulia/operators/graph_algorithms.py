@@ -8,7 +8,7 @@ deep, and a lost executor costs one round, not the whole lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tertulia.session import ensure_checkpoint_dir
@@ -22,7 +22,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     max_iter: int = 500,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
@@ -30,7 +30,10 @@ def pagerank(
     ``pr(v) = (1-d)/N + d * (sum_{u->v} pr(u)/outdeg(u) + sum_{w dangling} pr(w)/N)``.
     Each distinct (src, dst) edge counts once; self-loops are edges.  Power
     iteration stops when the largest change of any rank, relative to the
-    rank, falls below ``tol``; ranks sum to 1 throughout.
+    rank, falls below ``tol``.  Errors shrink by about ``damping`` per round,
+    so the distance left to the fixed point is a few times the last change:
+    ``tol=1e-6`` leaves well under 1e-4 relative error.  Ranks sum to 1
+    throughout.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
@@ -57,7 +60,7 @@ def pagerank(
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("pr") * F.col("share")).alias("inflow"))
         )
-        new = _persisted(
+        step = (
             ranks.select("id", "has_out", F.col("pr").alias("old"))
             .join(contrib, "id", "left")
             .crossJoin(F.broadcast(dangling))
@@ -66,8 +69,12 @@ def pagerank(
                 (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / n)).alias("pr"),
             )
         )
-        delta = new.agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("d")).first()["d"]
-        ranks = new.select("id", "has_out", "pr")
+        # The largest relative change is observed while the round is checkpointed,
+        # so each round costs one Spark job.
+        change = Observation()
+        step = step.observe(change, F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("d"))
+        ranks = _persisted(step.select("id", "has_out", "pr"))
+        delta = change.get.get("d")
         if delta is None or delta < tol:
             break
     return ranks.select("id", F.col("pr").alias("pagerank"))
