@@ -93,17 +93,31 @@ SELECT capital, target / ratio_tweets_diputado AS fraction FROM r, t WHERE ratio
 """
 
 
-def region_balanced_sample(posts: DataFrame, provinces: DataFrame, seed: int = 42) -> DataFrame:
+def region_balanced_sample(
+    posts: DataFrame, provinces: DataFrame, seed: int = 42, method: str = "hash"
+) -> DataFrame:
     """Geotagged posts sampled per capital so that sampled posts per seat come out about equal.
 
-    The fractions table has at most one row per district, so it is broadcast
-    when the district table passed its size check.
+    ``method="hash"`` keeps a row when its seeded MD5 draw of ``_id`` is
+    below its capital's fraction: reproducible on any partitioning.  The
+    fractions table has at most one row per district, so it is broadcast
+    when the district table passed its size check.  ``method="native"`` uses
+    Spark's ``sampleBy`` instead (faster to state, but the rows drawn depend
+    on partitioning); it ships the fractions to tasks as a small dictionary,
+    which is only done when the district table passed the same check.
     """
     fractions = region_fractions(region_ratio(posts, provinces))
     _, small = checked_broadcast(provinces)
+    geo = posts.where(F.col("place").isNotNull())
+    if method == "native":
+        if not small:
+            raise ValueError("native stratified sampling needs a district table small enough to ship to tasks")
+        table = {r["capital"]: r["fraction"] for r in fractions.collect()}
+        return geo.sampleBy(F.col("place.name"), table, seed).select(*POST_COLUMNS)
+    if method != "hash":
+        raise ValueError(f"unknown sampling method {method!r}")
     if small:
         fractions = F.broadcast(fractions)
-    geo = posts.where(F.col("place").isNotNull())
     return stratified_sample(geo, "place.name", fractions, seed=seed).select(*POST_COLUMNS)
 
 

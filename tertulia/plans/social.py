@@ -29,10 +29,6 @@ def user_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_retweets(_posts(spark, data_dir))
 
 
-def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.user_influence(_posts(spark, data_dir))
-
-
 def influence_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     influence = users.user_influence(_posts(spark, data_dir))
     return users.influence_with_profiles(influence, load(spark, data_dir, "user_info"))

@@ -54,9 +54,9 @@ def describe_posts_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_tables_after_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the inputs and the author summary view, then list what the session sees."""
-    from tertulia.plans.social import user_activity
+    """Register the inputs, run the influence job (views ``user_agg`` and ``user_influence``), then list."""
+    from tertulia.plans.influence import user_influence
 
     register_inputs(spark, data_dir)
-    user_activity(spark, data_dir)
+    user_influence(spark, data_dir)
     return list_tables(spark)

@@ -64,3 +64,18 @@ def test_describe_posts_schema(spark, sf001):
     assert paths["retweeted_status.user.screen_name"] == "string"
     assert paths["created_at"] == "timestamp" and paths["user.followers_count"] == "bigint"
     assert [p for p, _, _ in schema_leaves(POSTS)] == [r.path for r in rows]
+
+
+def test_list_tables_shows_registered_views(spark, sf001):
+    from tertulia.sources.catalog import list_tables_after_jobs
+
+    names = {r.tableName for r in list_tables_after_jobs(spark, sf001).collect()}
+    assert {"posts", "user_info", "provinces", "messages", "snapshots", "user_agg", "user_influence"} <= names
+
+
+def test_sequence_messages(spark):
+    from tertulia.sources.topics import sequence_messages
+
+    rows = sequence_messages(spark).collect()
+    assert len(rows) == 300
+    assert rows[0].key == b"1" and rows[-1].value == b"300" and rows[0].topic == "test"

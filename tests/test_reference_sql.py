@@ -3,7 +3,7 @@
 import pytest
 
 from tertulia.operators import activity, flights, graph, hashtags, messages, places, posts, sampling, upsert, users
-from tertulia.plans import feed, ingest, network, regional, social
+from tertulia.plans import feed, influence, ingest, network, regional, social
 from tertulia.streaming import flights as flight_streams
 from tertulia.streaming import messages as message_streams
 from tertulia.streaming import posts as post_streams
@@ -13,7 +13,9 @@ CASES = [
     (social.user_activity, users.USER_ACTIVITY_SQL),
     (social.user_activity_rows, users.USER_ACTIVITY_ROWS_SQL),
     (social.user_retweets, users.USER_RETWEETS_SQL),
-    (social.user_influence, users.USER_INFLUENCE_SQL),
+    (influence.user_influence, users.USER_INFLUENCE_SQL),
+    (influence.user_influence_sql, users.USER_INFLUENCE_SQL),
+    (influence.user_activity_sql, users.USER_ACTIVITY_SQL),
     (social.influence_with_profiles, users.INFLUENCE_WITH_PROFILES_SQL),
     (social.follower_growth, users.FOLLOWER_GROWTH_SQL),
     (social.top_retweeted_per_day, users.TOP_RETWEETED_PER_DAY_SQL),

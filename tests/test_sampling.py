@@ -55,3 +55,12 @@ def test_zero_seats_never_sampled(spark):
     assert ratios == {"A": 20.0, "Z": None}
     sample = sampling.region_balanced_sample(posts, provinces)
     assert {r["name"] for r in sample.select("place.name").collect()} <= {"A"}
+
+
+def test_native_regional_sample_is_a_subset(spark, sf001):
+    posts = load(spark, sf001, "posts")
+    provinces = load(spark, sf001, "provinces")
+    native = sampling.region_balanced_sample(posts, provinces, method="native")
+    geo_at_capitals = posts.where(F.col("place.name").isin([r.capital for r in provinces.collect()]))
+    assert native.join(geo_at_capitals, "_id", "left_anti").count() == 0
+    assert native.count() > 0
