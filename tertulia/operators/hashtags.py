@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.text import hashtag_tokens
@@ -114,3 +114,33 @@ def approx_top_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:
     )
     return counts.orderBy(F.desc("num"), F.asc("hashtag")).limit(k)
 
+
+
+def place_top_hashtags(posts: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most used case-kept hashtags at each place, ties by hashtag.
+
+    Counts are aggregated per (place, tag) first; ``row_number() <= k``
+    becomes a partial per-place limit before the shuffle by place, so a
+    busy place never gathers all its tags into one task.
+    """
+    counts = (
+        posts.where(F.col("place").isNotNull())
+        .select(F.col("place.name").alias("name"), F.explode(hashtag_tokens(F.col("text"), "delimited")).alias("hashtag"))
+        .groupBy("name", "hashtag")
+        .agg(F.count(F.lit(1)).alias("num"))
+    )
+    w = Window.partitionBy("name").orderBy(F.desc("num"), F.asc("hashtag"))
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "name", "rank", "hashtag", "num"
+    )
+
+
+PLACE_TOP_HASHTAGS_SQL = f"""
+SELECT name, rank, hashtag, num FROM (
+  SELECT name, hashtag, num,
+         CAST(row_number() OVER (PARTITION BY name ORDER BY num DESC, hashtag) AS INTEGER) AS rank
+  FROM (SELECT name, hashtag, count(*) AS num
+        FROM (SELECT place.name AS name, unnest({DELIMITED_TOKENS_SQL}) AS hashtag FROM posts WHERE place IS NOT NULL)
+        GROUP BY name, hashtag))
+WHERE rank <= 3
+"""

@@ -100,3 +100,21 @@ SELECT day, lang, posts, posts / sum(posts) OVER (PARTITION BY day) AS share
 FROM (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, lang, count(*) AS posts
       FROM posts GROUP BY 1, 2)
 """
+
+
+def retweet_share_by_language(posts: DataFrame) -> DataFrame:
+    """Per detected post language: rows, retweets among them and the retweet share."""
+    is_rt = F.col("retweeted_status").isNotNull()
+    return (
+        posts.groupBy("lang")
+        .agg(F.count(F.lit(1)).alias("posts"), F.count_if(is_rt).alias("retweets"))
+        .withColumn("retweet_share", F.col("retweets") / F.col("posts"))
+        .orderBy(F.desc("posts"), "lang")
+    )
+
+
+RETWEET_SHARE_BY_LANGUAGE_SQL = """
+SELECT lang, count(*) AS posts, count(*) FILTER (WHERE retweeted_status IS NOT NULL) AS retweets,
+       (count(*) FILTER (WHERE retweeted_status IS NOT NULL))::DOUBLE / count(*) AS retweet_share
+FROM posts GROUP BY lang
+"""

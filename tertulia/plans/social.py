@@ -126,3 +126,11 @@ def region_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = sampling.region_ratio(_posts(spark, data_dir), load(spark, data_dir, "provinces"))
     return sampling.region_fractions(ratios).orderBy(F.desc("fraction"), "capital")
+
+
+def place_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashtags.place_top_hashtags(_posts(spark, data_dir), k=3)
+
+
+def retweet_share_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return post_ops.retweet_share_by_language(_posts(spark, data_dir))
