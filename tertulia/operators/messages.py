@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.functions.codec import flight_decode, utf8_text
+from tertulia.functions.codec import utf8_text, with_flight_fields
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -105,9 +105,8 @@ SELECT "partition", "offset", try(decode(value)) AS value FROM messages WHERE to
 
 def decoded_flights(messages: DataFrame, topic: str = "flights") -> DataFrame:
     """Every record of the flight topic with its decoded payload struct ``f``."""
-    return messages.where(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", "value", flight_decode(F.col("value")).alias("f")
-    )
+    records = messages.where(F.col("topic") == topic).select("partition", "offset", "timestamp", "value")
+    return with_flight_fields(records, "value", "f")
 
 
 def parse_flight_messages(messages: DataFrame, topic: str = "flights") -> DataFrame:
@@ -118,13 +117,24 @@ def parse_flight_messages(messages: DataFrame, topic: str = "flights") -> DataFr
     )
 
 
+def _rows_where_decoded(decoded: DataFrame, keep) -> DataFrame:
+    """Rows of ``decoded`` whose decoded struct passes ``keep``, decoding each payload once.
+
+    A plain filter on the decoded struct would be pushed below the decoding
+    projection and copy the whole JSON parse into the filter, parsing every
+    payload twice.  Filtering inside a one-element array and exploding it
+    keeps the predicate above the projection: predicates are not pushed
+    through a generator.
+    """
+    row = F.struct(*[F.col(c) for c in decoded.columns])
+    picked = decoded.select(F.explode(F.filter(F.array(row), keep)).alias("r"))
+    return picked.select(*[F.col(f"r.{c}").alias(c) for c in decoded.columns])
+
+
 def corrupt_messages(messages: DataFrame, topic: str = "flights") -> DataFrame:
     """Quarantine: records that cannot be read, with the reason and the raw bytes."""
-    return (
-        decoded_flights(messages, topic)
-        .where(F.col("f.is_corrupt"))
-        .select("partition", "offset", F.col("f.reason").alias("reason"), F.col("value").alias("raw"))
-    )
+    corrupt = _rows_where_decoded(decoded_flights(messages, topic), lambda r: r["f"]["is_corrupt"])
+    return corrupt.select("partition", "offset", F.col("f.reason").alias("reason"), F.col("value").alias("raw"))
 
 
 _FLIGHT_CHECK_SQL = """

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tertulia.functions.codec import flight_decode, utf8_text
+from tertulia.functions.codec import utf8_text, with_flight_fields
 from tertulia.operators import flights
 
 GOOD = {"callsign": "IBE123  ", "country": "Spain", "longitude": -3.5, "latitude": 40, "velocity": 200.5, "vertical_rate": None}
@@ -24,9 +24,9 @@ PAYLOADS = [
 ]
 
 
-def test_flight_decode(spark):
+def test_flight_fields(spark):
     df = spark.createDataFrame([(n, v) for n, v, _ in PAYLOADS], "name string, value binary")
-    got = {r["name"]: r["f"] for r in df.select("name", flight_decode(F.col("value")).alias("f")).collect()}
+    got = {r["name"]: r["f"] for r in with_flight_fields(df).select("name", "f").collect()}
     for name, _, reason in PAYLOADS:
         f = got[name]
         assert f["reason"] == reason, name
@@ -51,7 +51,7 @@ def test_flight_messages_round_trip(spark):
         "callsign string, country string, longitude double, latitude double, velocity double, vertical_rate double, polled_at timestamp",
     )
     msgs = flights.flight_messages(rows)
-    decoded = msgs.select("key", flight_decode(F.col("value")).alias("f")).collect()
+    decoded = with_flight_fields(msgs).select("key", "f").collect()
     assert decoded[0]["key"] == b"IBE123  " and decoded[1]["key"] is None
     assert decoded[0]["f"]["callsign"] == "IBE123  " and decoded[0]["f"]["vertical_rate"] is None
     assert json.loads(msgs.first()["value"]) == {
