@@ -51,22 +51,25 @@ def pagerank(
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "id string, pagerank double")
-    ranks = _persisted(verts.select("id", "has_out", F.lit(1.0 / n).alias("pr")))
+    ranks = verts.select("id", "has_out", F.lit(1.0 / n).alias("pr"))
     base = (1.0 - damping) / n
     for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0)).alias("dangling"))
-        contrib = (
-            shares.join(ranks.select(F.col("id").alias("src"), "pr"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("pr") * F.col("share")).alias("inflow"))
+        # Each vertex's own row and the shares it receives meet in one
+        # aggregation by id: a single shuffle per round after the edge join.
+        received = shares.join(ranks.select(F.col("id").alias("src"), "pr"), "src").select(
+            F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
+            F.lit(None).cast("double").alias("old"), (F.col("pr") * F.col("share")).alias("c"),
         )
+        own = ranks.select("id", "has_out", F.col("pr").alias("old"), F.lit(0.0).alias("c"))
         step = (
-            ranks.select("id", "has_out", F.col("pr").alias("old"))
-            .join(contrib, "id", "left")
+            own.unionByName(received)
+            .groupBy("id")
+            .agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.sum("c").alias("inflow"))
             .crossJoin(F.broadcast(dangling))
             .select(
                 "id", "has_out", "old",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / n)).alias("pr"),
+                (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.col("dangling") / n)).alias("pr"),
             )
         )
         # The largest relative change is observed while the round is checkpointed,
