@@ -20,12 +20,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table's files as a stream.
 
-    A file stream needs a folder, so the folder is watched and only files
-    named ``<name>.parquet`` (or ``<name>.parquet/part-*``) are taken.
+    A table stored as a folder (``<name>.parquet/part-*``) is watched as that
+    folder.  A file stream needs a folder, so a table stored as one file is
+    read by watching ``data_dir`` and taking only the file named
+    ``<name>.parquet``.
     """
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return stream_folder(spark, path, name, max_files_per_trigger)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -128,3 +128,14 @@ def test_resends_dropped_within_ten_minutes(spark, tmp_path):
     message_streams.start_flight_dedup(stream_folder(spark, landing, "messages"), target)
     kept = sorted((r.partition, r.offset) for r in spark.read.parquet(target.output).collect())
     assert kept == [(0, 1), (0, 3), (0, 6), (0, 9), (1, 2)]
+
+
+def test_stream_reads_single_file_and_folder_tables(spark, sf001, tmp_path):
+    from tertulia.sources.tables import stream
+
+    folder_dir = str(tmp_path / "tables")
+    load(spark, sf001, "posts").repartition(3).write.parquet(folder_dir + "/posts.parquet")
+    for data_dir in (sf001, folder_dir):
+        target = StreamTarget.under(str(tmp_path / ("out" + str(abs(hash(data_dir))))))
+        post_streams.start_retweet_counts(stream(spark, data_dir, "posts"), target)
+        _same(post_streams.retweet_counts_result(spark, target), users.retweets_received(load(spark, sf001, "posts")))
