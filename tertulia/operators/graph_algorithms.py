@@ -110,10 +110,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
         jumped = moved.alias("m").join(
             moved.select(F.col("id").alias("jid"), F.col("comp").alias("jcomp")), F.col("m.comp") == F.col("jid"), "left"
         ).select("id", F.least("comp", F.coalesce("jcomp", "comp")).alias("comp"), "before")
-        new = _persisted(jumped)
-        changed = new.where(F.col("comp") != F.col("before")).limit(1).count()
-        labels = new.select("id", "comp")
-        if changed == 0:
+        # Changed labels are counted while the round is checkpointed: one job per round.
+        moves = Observation()
+        jumped = jumped.observe(moves, F.count_if(F.col("comp") != F.col("before")).alias("changed"))
+        labels = _persisted(jumped.select("id", "comp"))
+        if not moves.get.get("changed"):
             break
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "comp").select("id", F.col("comp").alias("component"), "size")
@@ -139,8 +140,10 @@ def hops_to(edges: DataFrame, target: str, max_iter: int = 10_000) -> DataFrame:
             .join(settled.select("id"), "id", "left_anti")
             .select("id", F.lit(depth).cast("int").alias("hops"))
         )
-        frontier = _persisted(reached)
-        if frontier.limit(1).count() == 0:
+        # The new frontier is counted while it is checkpointed: one job per round.
+        size = Observation()
+        frontier = _persisted(reached.observe(size, F.count(F.lit(1)).alias("n")))
+        if not size.get.get("n"):
             break
         settled = _persisted(settled.union(frontier))
     return settled
