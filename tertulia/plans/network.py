@@ -62,50 +62,62 @@ def retweet_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retweet_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted retweet edges over all posts with weight at least 2, heaviest first."""
     return graph.sorted_edges(_edges(spark, data_dir))
 
 
 def retweet_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users at either end of a kept edge."""
     return graph.graph_vertices(_edges(spark, data_dir))
 
 
 def out_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users ranked by distinct authors they retweet."""
     return graph.out_degree_centrality(_edges(spark, data_dir))
 
 
 def in_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users ranked by distinct users who retweet them."""
     return graph.in_degree_centrality(_edges(spark, data_dir))
 
 
 def vertex_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph vertices with their stored profiles, most followed first."""
     return graph.vertex_profiles(graph.graph_vertices(_edges(spark, data_dir)), load(spark, data_dir, "user_info"))
 
 
 def unprofiled_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph vertices with no exactly matching stored profile."""
     return graph.unprofiled_vertices(graph.graph_vertices(_edges(spark, data_dir)), load(spark, data_dir, "user_info"))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertex and edge counts of the retweet graph."""
     return graph.Graph.from_edges(_edges(spark, data_dir)).summary()
 
 
 def graph_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-degree of every vertex that has one."""
     return graph.Graph.from_edges(_edges(spark, data_dir)).in_degrees()
 
 
 def graph_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-degree of every vertex that has one."""
     return graph.Graph.from_edges(_edges(spark, data_dir)).out_degrees()
 
 
 def retweet_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed edge weight in and out of every vertex."""
     return graph.retweet_strength(_edges(spark, data_dir))
 
 
 def self_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who retweet their own posts, with how often."""
     return graph.self_retweets(load(spark, data_dir, "posts"))
 
 
 def reciprocal_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who retweet each other, with the count each way."""
     return graph.reciprocal_retweets(load(spark, data_dir, "posts"))
 
 
@@ -117,16 +129,19 @@ def _stored_edges(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 
 def retweet_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every vertex of the retweet graph."""
     edges = _stored_edges(spark, data_dir, "pagerank")
     return graph_algorithms.pagerank(graph.graph_vertices(edges), edges)
 
 
 def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakly connected component and its size for every vertex."""
     edges = _stored_edges(spark, data_dir, "components")
     return graph_algorithms.connected_components(graph.graph_vertices(edges), edges)
 
 
 def hops_to_top_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest retweet hops from each user to the most retweeted hub."""
     edges = _stored_edges(spark, data_dir, "hops")
     hub = graph_algorithms.top_in_degree_vertex(edges)
     if hub is None:

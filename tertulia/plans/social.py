@@ -22,115 +22,143 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spanish-profile authors with posts counted as rows, repeats included."""
     return users.user_activity(_posts(spark, data_dir), "es", distinct=False)
 
 
 def user_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweets received per original author, any language, most first."""
     return users.user_retweets(_posts(spark, data_dir))
 
 
 def influence_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The influence ranking with the largest stored follower count per exact screen name."""
     influence = users.user_influence(_posts(spark, data_dir))
     return users.influence_with_profiles(influence, load(spark, data_dir, "user_info"))
 
 
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers on each author's first and last post, and the gain between them."""
     return users.follower_growth(_posts(spark, data_dir))
 
 
 def top_retweeted_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most retweeted authors of each UTC day."""
     return users.top_retweeted_per_day(_posts(spark, data_dir), k=10)
 
 
 def place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct geotagged posts per place name, most first."""
     return places.place_counts(_posts(spark, data_dir), distinct=True)
 
 
 def place_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geotagged posts per place name and UTC hour."""
     return places.place_hour_activity(_posts(spark, data_dir))
 
 
 def approx_distinct_authors_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per place (HyperLogLog++ within 1% standard error)."""
     return places.approx_distinct_authors_per_place(_posts(spark, data_dir))
 
 
 def hashtags_original(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-folded hashtag occurrences in original posts."""
     return hashtags.hashtags_original(_posts(spark, data_dir))
 
 
 def hashtags_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-kept hashtag occurrences in geotagged posts."""
     return hashtags.hashtags_geo(_posts(spark, data_dir))
 
 
 def hashtag_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-folded hashtag occurrences per UTC day."""
     return hashtags.hashtag_daily_trend(_posts(spark, data_dir))
 
 
 def hashtags_by_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-kept hashtag occurrences per district capital."""
     capitals, _ = checked_broadcast(load(spark, data_dir, "provinces").select("capital"))
     return hashtags.hashtags_by_capital(_posts(spark, data_dir), capitals)
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent case-folded hashtags."""
     return hashtags.approx_top_hashtags(_posts(spark, data_dir), k=20)
 
 
 def post_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour and MM-dd-yy day of every post in UTC, oldest first."""
     return activity.post_times(_posts(spark, data_dir), tz="UTC")
 
 
 def hour_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per (hour, day) cell, busiest first."""
     return activity.hour_day_counts(_posts(spark, data_dir), tz="UTC")
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean posts per hour of day from a seeded 1% sample, scaled up."""
     return activity.hourly_profile(_posts(spark, data_dir), fraction=0.01, seed=42, tz="UTC")
 
 
 def hourly_profile_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean posts per UTC hour over every day of the capture, all 24 hours."""
     return activity.hourly_profile_full(_posts(spark, data_dir))
 
 
 def geotagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All geotagged post rows."""
     return post_ops.geotagged_posts(_posts(spark, data_dir))
 
 
 def original_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and text of every original post."""
     return post_ops.original_posts(_posts(spark, data_dir))
 
 
 def spanish_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and text of posts detected as Spanish."""
     return post_ops.texts_in_language(_posts(spark, data_dir), "es")
 
 
 def post_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, documents, posts, originals, retweets and geotagged rows of the capture."""
     return post_ops.post_count(_posts(spark, data_dir))
 
 
 def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids captured more than once, with row and document counts and capture span."""
     return post_ops.duplicate_posts(_posts(spark, data_dir))
 
 
 def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and share of the day per detected language."""
     return post_ops.language_mix_daily(_posts(spark, data_dir))
 
 
 def uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 1% hash sample of the posts."""
     return sampling.uniform_sample(_posts(spark, data_dir), fraction=0.01, seed=42)
 
 
 def region_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geotagged posts per seat for each district capital, lowest first."""
     return sampling.region_ratio(_posts(spark, data_dir), load(spark, data_dir, "provinces"))
 
 
 def region_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capital, the fraction that brings posts per seat down to the lowest ratio."""
     ratios = sampling.region_ratio(_posts(spark, data_dir), load(spark, data_dir, "provinces"))
     return sampling.region_fractions(ratios).orderBy(F.desc("fraction"), "capital")
 
 
 def place_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most used case-kept hashtags at each place."""
     return hashtags.place_top_hashtags(_posts(spark, data_dir), k=3)
 
 
 def retweet_share_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, retweets and retweet share per detected language."""
     return post_ops.retweet_share_by_language(_posts(spark, data_dir))
