@@ -5,10 +5,13 @@ Two ways of landing results, both safe to restart from a checkpoint:
 * Row streams go to Spark's file sink, whose metadata log makes each
   micro-batch visible exactly once.
 * Running aggregates run in update mode and append each micro-batch's
-  changed rows, tagged with the batch id, to a changelog folder.  A batch
-  replayed after a failure writes the same rows with the same id again, so
-  the current result, the latest row per key, never double counts and no
-  file is ever overwritten or deleted.
+  changed rows, tagged with the batch id, to a changelog folder partitioned
+  by batch id.  A batch replayed after a failure writes the same rows with
+  the same id again, so the current result, the latest row per key, never
+  double counts and no file is ever overwritten or deleted.  A long-running
+  job compacts the changelog into a snapshot now and then; readers combine
+  the snapshot with the batches after it, which partition pruning reads
+  alone.
 """
 
 from __future__ import annotations
@@ -68,7 +71,8 @@ def append_files(
 
 def _changelog_writer(path: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        tagged = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy(BATCH_ID).parquet(path)
 
     return write_batch
 
@@ -90,18 +94,68 @@ def update_changelog(
     return finish(writer.start(), wait)
 
 
-def current_result(spark: SparkSession, target: StreamTarget, keys: list[str], schema: str) -> DataFrame:
-    """The latest row per key in a changelog (an empty frame of ``schema`` before the first batch).
+@dataclass(frozen=True)
+class Snapshot:
+    """A compacted current result covering every changelog batch up to ``upto``."""
 
-    ``max_by`` over the batch id is a partial aggregate, so reading the
-    changelog costs one shuffle of at most one row per key per task.
-    """
+    path: str
+    upto: int
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH_ID]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(BATCH_ID)), F.col(BATCH_ID)).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values + [BATCH_ID]])
+
+
+def _changelog(spark: SparkSession, target: StreamTarget) -> DataFrame | None:
     try:
-        log = spark.read.parquet(target.output)
+        return spark.read.parquet(target.output)
     except Exception as err:  # no batch written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    values = [c for c in log.columns if c not in keys and c != BATCH_ID]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def current_result(
+    spark: SparkSession, target: StreamTarget, keys: list[str], schema: str, snapshot: Snapshot | None = None
+) -> DataFrame:
+    """The latest row per key (an empty frame of ``schema`` before the first batch).
+
+    With a ``snapshot``, only batches after it are read from the changelog.
+    ``max_by`` over the batch id is a partial aggregate, so reading costs one
+    shuffle of at most one row per key per task.
+    """
+    log = _changelog(spark, target)
+    if log is None and snapshot is None:
+        return spark.createDataFrame([], schema)
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.parquet(snapshot.path))
+    if log is not None:
+        log = log.withColumn(BATCH_ID, F.col(BATCH_ID).cast("long"))
+        parts.append(log if snapshot is None else log.where(F.col(BATCH_ID) > snapshot.upto))
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    return _latest(rows, keys).drop(BATCH_ID)
+
+
+def compact_changelog(
+    spark: SparkSession, target: StreamTarget, keys: list[str], out_dir: str, snapshot: Snapshot | None = None
+) -> Snapshot | None:
+    """Write the current result, with its batch ids, to ``out_dir`` as a new snapshot.
+
+    The snapshot covers every batch committed when compaction starts; later
+    batches keep landing in the changelog and are read on top of it.
+    """
+    log = _changelog(spark, target)
+    if log is None:
+        return snapshot
+    log = log.withColumn(BATCH_ID, F.col(BATCH_ID).cast("long"))
+    upto = log.agg(F.max(BATCH_ID)).first()[0]
+    rows = log.where(F.col(BATCH_ID) <= upto)
+    if snapshot is not None:
+        rows = spark.read.parquet(snapshot.path).unionByName(rows.where(F.col(BATCH_ID) > snapshot.upto))
+    _latest(rows, keys).write.parquet(out_dir)
+    return Snapshot(out_dir, int(upto))

@@ -139,3 +139,23 @@ def test_stream_reads_single_file_and_folder_tables(spark, sf001, tmp_path):
         target = StreamTarget.under(str(tmp_path / ("out" + str(abs(hash(data_dir))))))
         post_streams.start_retweet_counts(stream(spark, data_dir, "posts"), target)
         _same(post_streams.retweet_counts_result(spark, target), users.retweets_received(load(spark, sf001, "posts")))
+
+
+def test_compacted_changelog_gives_the_same_result(spark, sf001, tmp_path):
+    from tertulia.streaming.common import compact_changelog, current_result
+
+    posts = load(spark, sf001, "posts")
+    landing = str(tmp_path / "landing")
+    target = StreamTarget.under(str(tmp_path / "rt"))
+    keys, schema = ["screen_name"], "screen_name string, retweeted bigint"
+    _land(posts.where(F.col("_id") < "69b"), landing, 2, "_id")
+    post_streams.start_retweet_counts(stream_folder(spark, landing, "posts", max_files_per_trigger=1), target)
+    snap = compact_changelog(spark, target, keys, str(tmp_path / "snap1"))
+    _land(posts.where(F.col("_id") >= "69b"), landing, 2, "_id")
+    post_streams.start_retweet_counts(stream_folder(spark, landing, "posts", max_files_per_trigger=1), target)
+    expected = users.retweets_received(posts)
+    _same(current_result(spark, target, keys, schema, snapshot=snap), expected)
+    _same(current_result(spark, target, keys, schema), expected)
+    snap2 = compact_changelog(spark, target, keys, str(tmp_path / "snap2"), snapshot=snap)
+    assert snap2.upto > snap.upto
+    _same(current_result(spark, target, keys, schema, snapshot=snap2), expected)
