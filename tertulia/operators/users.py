@@ -190,3 +190,29 @@ SELECT day, rank, screen_name, retweets FROM (
         FROM posts WHERE retweeted_status."user".screen_name IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 10
 """
+
+
+def author_language_drift(posts: DataFrame) -> DataFrame:
+    """Per author: posts, posts whose detected language differs from the profile language, and that share.
+
+    Only posts where both languages are known are compared; ``compared``
+    counts them.  All counts are partial aggregates.
+    """
+    known = F.col("lang").isNotNull() & F.col("user.lang").isNotNull()
+    differs = known & (F.col("lang") != F.col("user.lang"))
+    return (
+        posts.groupBy(author().alias("screen_name"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.count_if(known).alias("compared"), F.count_if(differs).alias("drifted"))
+        .withColumn("drift_share", F.try_divide(F.col("drifted").cast("double"), F.col("compared").cast("double")))
+    )
+
+
+AUTHOR_LANGUAGE_DRIFT_SQL = """
+SELECT "user".screen_name AS screen_name, count(*) AS posts,
+       count(*) FILTER (WHERE lang IS NOT NULL AND "user".lang IS NOT NULL) AS compared,
+       count(*) FILTER (WHERE lang IS NOT NULL AND "user".lang IS NOT NULL AND lang <> "user".lang) AS drifted,
+       CASE WHEN count(*) FILTER (WHERE lang IS NOT NULL AND "user".lang IS NOT NULL) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE lang IS NOT NULL AND "user".lang IS NOT NULL AND lang <> "user".lang))::DOUBLE
+                 / count(*) FILTER (WHERE lang IS NOT NULL AND "user".lang IS NOT NULL) END AS drift_share
+FROM posts GROUP BY 1
+"""

@@ -162,3 +162,8 @@ def place_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def retweet_share_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, retweets and retweet share per detected language."""
     return post_ops.retweet_share_by_language(_posts(spark, data_dir))
+
+
+def author_language_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, how often the detected post language differs from the profile language."""
+    return users.author_language_drift(_posts(spark, data_dir))
