@@ -216,3 +216,33 @@ SELECT "user".screen_name AS screen_name, count(*) AS posts,
                  / count(*) FILTER (WHERE lang IS NOT NULL AND "user".lang IS NOT NULL) END AS drift_share
 FROM posts GROUP BY 1
 """
+
+
+def retweet_decay(posts: DataFrame) -> DataFrame:
+    """Retweets of each original post by whole days elapsed since it was published.
+
+    ``days_after`` is the UTC calendar-day difference between the retweet
+    and the original post.  A heavily retweeted post is combined map-side
+    (partial count on (post, day)), so it never lands whole in one task.
+    """
+    rts = posts.where(F.col("retweeted_status.id").isNotNull() & F.col("retweeted_status.created_at").isNotNull())
+    return (
+        rts.select(
+            F.col("retweeted_status.id").alias("original_id"),
+            F.datediff(date_in_zone(F.col("created_at")), date_in_zone(F.col("retweeted_status.created_at"))).alias(
+                "days_after"
+            ),
+        )
+        .groupBy("original_id", "days_after")
+        .agg(F.count(F.lit(1)).alias("retweets"))
+    )
+
+
+RETWEET_DECAY_SQL = """
+SELECT retweeted_status.id AS original_id,
+       CAST(date_diff('day', CAST(retweeted_status.created_at AT TIME ZONE 'UTC' AS DATE),
+                      CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_after,
+       count(*) AS retweets
+FROM posts WHERE retweeted_status.id IS NOT NULL AND retweeted_status.created_at IS NOT NULL
+GROUP BY 1, 2
+"""

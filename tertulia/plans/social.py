@@ -167,3 +167,8 @@ def retweet_share_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_language_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author, how often the detected post language differs from the profile language."""
     return users.author_language_drift(_posts(spark, data_dir))
+
+
+def retweet_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweets of each original post per day elapsed since publication."""
+    return users.retweet_decay(_posts(spark, data_dir))
