@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same Parquet tables."""
+"""Each job against checking SQL run by DuckDB over the same Parquet tables."""
 
 import pytest
 
@@ -84,6 +84,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, tables, job, sql):
+def test_matches_checking_sql(spark, data_root, tables, job, sql):
     data_dir = f"{data_root}/{tables}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)
