@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tertulia.functions.text import delimited_hashtags, folded_hashtags
 
-# Tokenizer cases: text, folded tokens, delimited tokens.
+# Tokenizer cases made up for the test: text, folded tokens, delimited tokens.
 CASES = [
     ("#Vote #vote", ["#VOTE", "#VOTE"], ["#Vote", "#vote"]),
     ("#Vote, @x: hi", ["#VOTE,"], ["#Vote"]),

@@ -13,6 +13,7 @@ def test_subscribe_or_assign():
 
 
 def test_lines_become_keyless_records(spark):
+    # Console lines made up for the test.
     lines = spark.createDataFrame([("hola\tqué tal",), ("",)], "value string")
     rows = to_topic_columns(lines_to_messages(lines, "typed")).collect()
     assert [(r.key, bytes(r.value), r.topic) for r in rows] == [
