@@ -60,3 +60,19 @@ def list_tables_after_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     register_inputs(spark, data_dir)
     user_influence(spark, data_dir)
     return list_tables(spark)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A persistent table or temporary view by name."""
+    return spark.table(name)
+
+
+def small_to_pandas(df: DataFrame, max_rows: int = 100_000):
+    """Hand a small result (a report, not raw data) to pandas, refusing anything over ``max_rows``.
+
+    The row check reads at most ``max_rows + 1`` rows, so an unexpectedly
+    large frame fails fast instead of being pulled into the driver.
+    """
+    if df.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"result has more than {max_rows} rows; write it out instead of collecting it")
+    return df.toPandas()

@@ -79,3 +79,16 @@ def test_sequence_messages(spark):
     rows = sequence_messages(spark).collect()
     assert len(rows) == 300
     assert rows[0].key == b"1" and rows[-1].value == b"300" and rows[0].topic == "test"
+
+
+def test_small_results_reach_pandas_and_large_ones_do_not(spark, sf001):
+    import pytest
+
+    from tertulia.operators import activity
+    from tertulia.sources.catalog import read_table, register_view, small_to_pandas
+
+    profile = small_to_pandas(activity.hourly_profile_full(load(spark, sf001, "posts")), max_rows=24)
+    assert list(profile.columns) == ["hour", "tweets"] and len(profile) == 24
+    register_view(load(spark, sf001, "posts"), "posts_for_pandas")
+    with pytest.raises(ValueError):
+        small_to_pandas(read_table(spark, "posts_for_pandas"), max_rows=10)
