@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tertulia.operators import graph, graph_algorithms, sampling
+from tertulia.operators.graph import RETWEET_EDGES_SQL, RETWEET_VERTICES_SQL
 from tertulia.session import new_run_dir
 from tertulia.sources.tables import load
 
@@ -147,3 +148,27 @@ def hops_to_top_author(spark: SparkSession, data_dir: str) -> DataFrame:
     if hub is None:
         return spark.createDataFrame([], "id string, hops int")
     return graph_algorithms.hops_to(edges, hub)
+
+
+# Breadth-first search from the hub over reversed edges, one frontier per step.
+HOPS_TO_TOP_AUTHOR_SQL = f"""
+WITH RECURSIVE e AS ({RETWEET_EDGES_SQL}),
+indeg AS (SELECT dst, count(*) AS n FROM (SELECT DISTINCT src, dst FROM e) GROUP BY dst),
+hub AS (SELECT dst AS id FROM indeg ORDER BY n DESC, dst LIMIT 1),
+bfs(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM hub
+  UNION
+  SELECT e.src, min(bfs.hops) + 1 FROM bfs JOIN e ON e.dst = bfs.id
+  WHERE e.src NOT IN (SELECT id FROM recurring.bfs)
+  GROUP BY e.src)
+SELECT id, CAST(hops AS INTEGER) AS hops FROM bfs
+"""
+
+# Every vertex paired with every vertex it reaches over undirected edges.
+RETWEET_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({RETWEET_EDGES_SQL}),
+und AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+v AS ({RETWEET_VERTICES_SQL}),
+r(v, w) AS (SELECT id, id FROM v UNION SELECT r.v, und.b FROM r JOIN und ON und.a = r.w)
+SELECT v AS id, min(w) AS component, count(*) AS size FROM r GROUP BY v
+"""

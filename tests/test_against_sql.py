@@ -58,6 +58,8 @@ CASES = [
     (network.retweet_strength, graph.RETWEET_STRENGTH_SQL),
     (network.self_retweets, graph.SELF_RETWEETS_SQL),
     (network.reciprocal_retweets, graph.RECIPROCAL_RETWEETS_SQL),
+    (network.hops_to_top_author, network.HOPS_TO_TOP_AUTHOR_SQL),
+    (network.retweet_components, network.RETWEET_COMPONENTS_SQL),
     (feed.topic_replay, messages.TOPIC_REPLAY_SQL),
     (feed.key_distribution, messages.KEY_DISTRIBUTION_SQL),
     (feed.topic_partition_stats, messages.TOPIC_PARTITION_STATS_SQL),
