@@ -159,3 +159,18 @@ def test_compacted_changelog_gives_the_same_result(spark, sf001, tmp_path):
     snap2 = compact_changelog(spark, target, keys, str(tmp_path / "snap2"), snapshot=snap)
     assert snap2.upto > snap.upto
     _same(current_result(spark, target, keys, schema, snapshot=snap2), expected)
+
+
+def test_continuous_trigger_serves_running_counts(spark, sf001, tmp_path):
+    posts = load(spark, sf001, "posts")
+    landing = str(tmp_path / "landing")
+    _land(posts, landing, 2, "_id")
+    target = StreamTarget.under(str(tmp_path / "rt"))
+    query = post_streams.start_retweet_counts(
+        stream_folder(spark, landing, "posts"), target, available_now=False, interval="1 second", wait=False
+    )
+    try:
+        query.processAllAvailable()
+        _same(post_streams.retweet_counts_result(spark, target), users.retweets_received(posts))
+    finally:
+        query.stop()
