@@ -75,37 +75,49 @@ def land_flight_states(spark: SparkSession, landing_dir: str, target: StreamTarg
 
 
 def flights_per_minute_counts(snapshots: DataFrame, box: BoundingBox = IBERIA, watermark: str | None = None) -> DataFrame:
-    """Distinct polls, states and distinct aircraft in the box per one-minute event-time window.
-
-    Streaming aggregation has no distinct count, so each window keeps the
-    sets of poll ids and aircraft it has seen (a minute holds a handful of
-    polls and the aircraft of one region).  Without ``watermark`` every row
-    counts whatever its arrival order; with one, finished windows are
-    retired and state stays bounded.
+    """Running rows per (one-minute window, kind, value), kind being ``poll`` or ``aircraft``.
+
+    Streaming aggregation has no distinct count, so each in-box state is
+    counted once under its poll id and once under its aircraft id.  The
+    number of keys per window then gives distinct polls and distinct
+    aircraft, and the rows under poll keys give the states.  State is spread
+    over those keys and partitions; nothing is gathered into one row.
+    Without ``watermark`` every row counts whatever its arrival order; with
+    one, finished windows are retired and state stays bounded.
     """
     states = flights_in_bbox(flight_states(snapshots), box)
     if watermark:
         states = states.withWatermark("polled_at", watermark)
-    return states.groupBy(F.window("polled_at", "1 minute").alias("w")).agg(
-        F.collect_set("poll_id").alias("poll_ids"),
-        F.count(F.lit(1)).alias("states"),
-        F.collect_set("icao24").alias("aircraft_ids"),
+    keyed = states.select(
+        F.window("polled_at", "1 minute").alias("w"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("poll").alias("kind"), F.col("poll_id").cast("string").alias("value")),
+                F.struct(F.lit("aircraft").alias("kind"), F.col("icao24").alias("value")),
+            )
+        ).alias("k"),
+    ).select("w", "k.kind", "k.value")
+    return keyed.groupBy("w", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def flights_per_minute_result(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """Per window: distinct polls, states and distinct aircraft, from the running key counts."""
+    cells = current_result(
+        spark, target, ["w", "kind", "value"], "w struct<start:timestamp,end:timestamp>, kind string, value string, n bigint"
+    )
+    is_poll = F.col("kind") == "poll"
+    return cells.groupBy(F.col("w.start").alias("window_start")).agg(
+        F.count_if(is_poll).alias("polls"),
+        F.coalesce(F.sum(F.when(is_poll, F.col("n"))), F.lit(0)).cast("long").alias("states"),
+        F.count_if((F.col("kind") == "aircraft") & F.col("value").isNotNull()).alias("aircraft"),
     )
 
 
 def flights_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct polls, states and distinct aircraft in the box per one-minute window, as a stream."""
     target = StreamTarget.under(new_run_dir(spark, "flights_per_minute"))
     update_changelog(flights_per_minute_counts(stream(spark, data_dir, "snapshots")), target)
-    cells = current_result(
-        spark, target, ["w"],
-        "w struct<start:timestamp,end:timestamp>, poll_ids array<bigint>, states bigint, aircraft_ids array<string>",
-    )
-    return cells.select(
-        F.col("w.start").alias("window_start"),
-        F.size("poll_ids").cast("long").alias("polls"),
-        "states",
-        F.size("aircraft_ids").cast("long").alias("aircraft"),
-    )
+    return flights_per_minute_result(spark, target)
 
 
 FLIGHTS_PER_MINUTE_SQL = """

@@ -174,3 +174,23 @@ def test_continuous_trigger_serves_running_counts(spark, sf001, tmp_path):
         _same(post_streams.retweet_counts_result(spark, target), users.retweets_received(posts))
     finally:
         query.stop()
+
+
+def test_flights_per_minute_counts_late_polls(spark, sf001, tmp_path):
+    snaps = load(spark, sf001, "snapshots")
+    landing = str(tmp_path / "polls")
+    target = StreamTarget.under(str(tmp_path / "minutes"))
+    ranked = snaps.withColumn("_slice", F.ntile(3).over(Window.orderBy(F.desc("polled_at"))))
+    for i in (1, 2, 3):
+        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(landing)
+        src = stream_folder(spark, landing, "snapshots", max_files_per_trigger=1)
+        from tertulia.streaming.common import update_changelog
+
+        update_changelog(flight_streams.flights_per_minute_counts(src), target)
+    got = flight_streams.flights_per_minute_result(spark, target)
+    states = flights.flights_in_bbox(flights.flight_states(snaps))
+    expected = states.groupBy(F.window("polled_at", "1 minute").start.alias("window_start")).agg(
+        F.count_distinct("poll_id").alias("polls"), F.count(F.lit(1)).alias("states"),
+        F.count_distinct("icao24").alias("aircraft"),
+    )
+    _same(got, expected)
