@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.codec import flight_json
 from tertulia.functions.sampling import uniform_draw
+from tertulia.functions.time import date_in_zone
 
 STATE_FIELDS = [
     "icao24", "callsign", "origin_country", "time_position", "last_contact", "longitude", "latitude",
@@ -194,3 +195,57 @@ def flight_messages(records: DataFrame, topic: str = "flights", key: str = "call
         F.lit(topic).alias("topic"),
         F.col("polled_at").alias("timestamp"),
     )
+
+
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def flight_distance_per_day(states: DataFrame) -> DataFrame:
+    """Per aircraft and UTC day: located positions and kilometres flown between consecutive ones.
+
+    Positions are ordered by poll time, then position in the poll.  The
+    window is partitioned by (aircraft, day), so one group holds at most a
+    day of polls for one aircraft however long the capture runs.
+    """
+    located = states.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "icao24", date_in_zone(F.col("polled_at")).alias("day"), "polled_at", "idx", "latitude", "longitude"
+    )
+    w = Window.partitionBy("icao24", "day").orderBy("polled_at", "idx")
+    legs = located.select(
+        "icao24", "day",
+        haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude")).alias(
+            "leg_km"
+        ),
+    )
+    return legs.groupBy("icao24", "day").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.round(F.coalesce(F.sum("leg_km"), F.lit(0.0)), 3).alias("distance_km"),
+    )
+
+
+FLIGHT_DISTANCE_PER_DAY_SQL = f"""
+WITH s AS (
+  SELECT icao24, CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS day, polled_at, idx, latitude, longitude
+  FROM ({FLIGHT_STATES_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+l AS (
+  SELECT icao24, day,
+         lag(latitude) OVER (PARTITION BY icao24, day ORDER BY polled_at, idx) AS lat0,
+         lag(longitude) OVER (PARTITION BY icao24, day ORDER BY polled_at, idx) AS lon0,
+         latitude, longitude
+  FROM s)
+SELECT icao24, day, count(*) AS positions,
+       round(coalesce(sum(2 * 6371.0088 * asin(sqrt(
+         pow(sin((radians(latitude) - radians(lat0)) / 2), 2)
+         + cos(radians(lat0)) * cos(radians(latitude)) * pow(sin((radians(longitude) - radians(lon0)) / 2), 2)))), 0.0), 3)
+         AS distance_km
+FROM l GROUP BY icao24, day
+"""

@@ -79,3 +79,8 @@ def latest_flight_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """States reported and inside the box for every poll."""
     return flights.flights_per_poll(load(spark, data_dir, "snapshots"))
+
+
+def flight_distance_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft and UTC day, located positions and great-circle kilometres flown."""
+    return flights.flight_distance_per_day(_states(spark, data_dir))

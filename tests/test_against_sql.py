@@ -73,6 +73,7 @@ CASES = [
     (feed.flights_per_country, flights.FLIGHTS_PER_COUNTRY_SQL),
     (feed.latest_flight_position, flights.LATEST_FLIGHT_POSITION_SQL),
     (feed.flights_per_poll, flights.FLIGHTS_PER_POLL_SQL),
+    (feed.flight_distance_per_day, flights.FLIGHT_DISTANCE_PER_DAY_SQL),
     (ingest.posts_latest_upsert, upsert.POSTS_LATEST_UPSERT_SQL),
     (post_streams.stream_retweet_counts, users.USER_RETWEETS_SQL),
     (post_streams.stream_hour_day_counts, activity.HOUR_DAY_COUNTS_SQL),

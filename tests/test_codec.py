@@ -69,3 +69,16 @@ def test_bbox_edges(spark):
     assert [r[0] for r in pts.select(box.contains(F.col("latitude"), F.col("longitude"))).collect()] == [
         True, True, False, False, False,
     ]
+
+
+def test_haversine_distances(spark):
+    import math
+
+    pts = spark.createDataFrame(
+        [(0.0, 0.0, 0.0, 1.0), (40.4168, -3.7038, 41.3874, 2.1686), (10.0, 10.0, 10.0, 10.0)],
+        "lat1 double, lon1 double, lat2 double, lon2 double",
+    )
+    got = [r[0] for r in pts.select(flights.haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))).collect()]
+    assert abs(got[0] - 2 * math.pi * flights.EARTH_RADIUS_KM / 360) < 1e-9
+    assert 500 < got[1] < 510
+    assert got[2] == 0.0
