@@ -246,3 +246,27 @@ SELECT retweeted_status.id AS original_id,
 FROM posts WHERE retweeted_status.id IS NOT NULL AND retweeted_status.created_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def retweet_reach(posts: DataFrame) -> DataFrame:
+    """Per original post: its author, retweet rows, distinct retweeters, and first and last retweet time.
+
+    The distinct count aggregates on (post, retweeter) first, so a viral post
+    is spread over tasks by retweeter before its final count.
+    """
+    rts = posts.where(F.col("retweeted_status.id").isNotNull())
+    return rts.groupBy(F.col("retweeted_status.id").alias("original_id")).agg(
+        F.max(retweeted_author()).alias("original_author"),
+        F.count(F.lit(1)).alias("retweets"),
+        F.count_distinct(author()).alias("retweeters"),
+        F.min("created_at").alias("first_retweet"),
+        F.max("created_at").alias("last_retweet"),
+    )
+
+
+RETWEET_REACH_SQL = """
+SELECT retweeted_status.id AS original_id, max(retweeted_status."user".screen_name) AS original_author,
+       count(*) AS retweets, count(DISTINCT "user".screen_name) AS retweeters,
+       min(created_at) AS first_retweet, max(created_at) AS last_retweet
+FROM posts WHERE retweeted_status.id IS NOT NULL GROUP BY 1
+"""

@@ -172,3 +172,8 @@ def author_language_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def retweet_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweets of each original post per day elapsed since publication."""
     return users.retweet_decay(_posts(spark, data_dir))
+
+
+def retweet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per original post, retweet rows, distinct retweeters and the first and last retweet time."""
+    return users.retweet_reach(_posts(spark, data_dir))

@@ -39,6 +39,7 @@ CASES = [
     (social.retweet_share_by_language, posts.RETWEET_SHARE_BY_LANGUAGE_SQL),
     (social.author_language_drift, users.AUTHOR_LANGUAGE_DRIFT_SQL),
     (social.retweet_decay, users.RETWEET_DECAY_SQL),
+    (social.retweet_reach, users.RETWEET_REACH_SQL),
     (social.uniform_sample, sampling.UNIFORM_SAMPLE_SQL),
     (social.region_ratio, sampling.REGION_RATIO_SQL),
     (social.region_fractions, sampling.REGION_FRACTIONS_SQL),
