@@ -194,3 +194,19 @@ def test_flights_per_minute_counts_late_polls(spark, sf001, tmp_path):
         F.count_distinct("icao24").alias("aircraft"),
     )
     _same(got, expected)
+
+
+def test_console_lines_publish_once(spark, tmp_path):
+    folder = tmp_path / "typed"
+    folder.mkdir()
+    # Console lines made up for the test; the second line holds a carriage return, the third is empty.
+    (folder / "a.txt").write_text("hola\nvalue with\r inside\n\n\tindented\n", encoding="utf-8")
+    target = StreamTarget.under(str(tmp_path / "topic"))
+    message_streams.publish_console_lines(spark, str(folder), target)
+    published = message_streams.publish_console_lines(spark, str(folder), target)
+    assert sorted(bytes(r.value) for r in published.collect()) == sorted(
+        [b"hola", b"value with\r inside", b"", b"\tindented"]
+    )
+    (folder / "b.txt").write_text("adios\n", encoding="utf-8")
+    published = message_streams.publish_console_lines(spark, str(folder), target)
+    assert published.count() == 5 and all(r.key is None and r.topic == "typed" for r in published.collect())
