@@ -25,6 +25,17 @@ def native_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> Data
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def fixed_size_sample(df: DataFrame, n: int, seed: int = 42, key: str = "_id") -> DataFrame:
+    """Exactly ``n`` rows (all rows when there are fewer): those with the smallest seeded draw of ``key``.
+
+    Ordering by the draw and taking ``n`` is planned as a bounded per-partition
+    top-n, never a full sort; ties on the draw go to the smaller key.
+    """
+    from tertulia.functions.sampling import uniform_draw
+
+    return df.orderBy(uniform_draw(seed, F.col(key)), F.col(key)).limit(n)
+
+
 UNIFORM_SAMPLE_SQL = f"""
 SELECT _id, id, created_at, lang, text, "user", retweeted_status, place FROM posts WHERE {hash_keep_sql(0.01)}
 """

@@ -64,3 +64,17 @@ def test_native_regional_sample_is_a_subset(spark, sf001):
     geo_at_capitals = posts.where(F.col("place.name").isin([r.capital for r in provinces.collect()]))
     assert native.join(geo_at_capitals, "_id", "left_anti").count() == 0
     assert native.count() > 0
+
+
+def test_fixed_size_sample(spark, sf001):
+    import hashlib
+
+    posts = load(spark, sf001, "posts")
+    picked = sampling.fixed_size_sample(posts, 5)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    ids = [r._id for r in picked.collect()]
+    everything = sorted((r._id for r in posts.select("_id").collect()),
+                        key=lambda k: (int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16), k))
+    assert sorted(ids) == sorted(everything[:5])
+    assert sampling.fixed_size_sample(posts.limit(3), 5).count() == 3
