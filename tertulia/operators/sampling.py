@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.functions.sampling import keep
+from tertulia.functions.sampling import keep, uniform_draw
 from tertulia.operators import POST_COLUMNS
 from tertulia.operators.activity import hash_keep_sql
 from tertulia.operators.joins import checked_broadcast
@@ -31,8 +31,6 @@ def fixed_size_sample(df: DataFrame, n: int, seed: int = 42, key: str = "_id") -
     Ordering by the draw and taking ``n`` is planned as a bounded per-partition
     top-n, never a full sort; ties on the draw go to the smaller key.
     """
-    from tertulia.functions.sampling import uniform_draw
-
     return df.orderBy(uniform_draw(seed, F.col(key)), F.col(key)).limit(n)
 
 
