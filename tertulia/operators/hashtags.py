@@ -144,3 +144,33 @@ SELECT name, rank, hashtag, num FROM (
         GROUP BY name, hashtag))
 WHERE rank <= 3
 """
+
+
+def hashtag_adoption(posts: DataFrame) -> DataFrame:
+    """Per case-folded hashtag and UTC day: distinct authors using it and days since it first appeared.
+
+    Distinct authors are counted per (tag, day) first (a two-phase distinct
+    aggregate, so a dominant tag is spread over tasks by author); the first
+    day comes from a window over those per-day rows, at most one row per
+    day for each tag.
+    """
+    uses = posts.select(
+        date_in_zone(F.col("created_at")).alias("day"),
+        F.col("user.screen_name").alias("author"),
+        F.explode(hashtag_tokens(F.col("text"), "folded")).alias("hashtag"),
+    )
+    daily = uses.groupBy("hashtag", "day").agg(F.count_distinct("author").alias("authors"))
+    first = F.min("day").over(Window.partitionBy("hashtag"))
+    return daily.select("hashtag", "day", F.datediff(F.col("day"), first).alias("days_since_first"), "authors")
+
+
+HASHTAG_ADOPTION_SQL = f"""
+WITH d AS (
+  SELECT hashtag, day, count(DISTINCT author) AS authors
+  FROM (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, "user".screen_name AS author,
+               unnest({FOLDED_TOKENS_SQL}) AS hashtag FROM posts)
+  GROUP BY hashtag, day)
+SELECT hashtag, day, CAST(date_diff('day', min(day) OVER (PARTITION BY hashtag), day) AS INTEGER) AS days_since_first,
+       authors
+FROM d
+"""

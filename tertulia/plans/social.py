@@ -177,3 +177,8 @@ def retweet_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 def retweet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per original post, retweet rows, distinct retweeters and the first and last retweet time."""
     return users.retweet_reach(_posts(spark, data_dir))
+
+
+def hashtag_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per case-folded hashtag and day, distinct authors and days since the tag first appeared."""
+    return hashtags.hashtag_adoption(_posts(spark, data_dir))

@@ -36,6 +36,7 @@ CASES = [
     (social.duplicate_posts, posts.DUPLICATE_POSTS_SQL),
     (social.language_mix_daily, posts.LANGUAGE_MIX_DAILY_SQL),
     (social.place_top_hashtags, hashtags.PLACE_TOP_HASHTAGS_SQL),
+    (social.hashtag_adoption, hashtags.HASHTAG_ADOPTION_SQL),
     (social.retweet_share_by_language, posts.RETWEET_SHARE_BY_LANGUAGE_SQL),
     (social.author_language_drift, users.AUTHOR_LANGUAGE_DRIFT_SQL),
     (social.retweet_decay, users.RETWEET_DECAY_SQL),
