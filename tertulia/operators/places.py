@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.time import hour_in_zone
@@ -55,3 +55,23 @@ def approx_distinct_authors_per_place(posts: DataFrame, rsd: float = 0.01) -> Da
         .groupBy(F.col("place.name").alias("name"))
         .agg(F.approx_count_distinct(author(), rsd).cast("double").alias("authors"))
     )
+
+
+def place_language_mix(posts: DataFrame) -> DataFrame:
+    """Geotagged posts per (place name, detected language) and the language's share of the place.
+
+    The share window runs over already aggregated (place, language) cells:
+    one row per language at each place.
+    """
+    cells = (
+        posts.where(F.col("place").isNotNull())
+        .groupBy(F.col("place.name").alias("name"), "lang")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    return cells.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("name")))
+
+
+PLACE_LANGUAGE_MIX_SQL = """
+SELECT name, lang, posts, posts / sum(posts) OVER (PARTITION BY name) AS share
+FROM (SELECT place.name AS name, lang, count(*) AS posts FROM posts WHERE place IS NOT NULL GROUP BY 1, 2)
+"""

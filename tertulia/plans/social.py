@@ -182,3 +182,8 @@ def retweet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case-folded hashtag and day, distinct authors and days since the tag first appeared."""
     return hashtags.hashtag_adoption(_posts(spark, data_dir))
+
+
+def place_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geotagged posts per place and detected language, with the language's share of the place."""
+    return places.place_language_mix(_posts(spark, data_dir))

@@ -21,6 +21,7 @@ CASES = [
     (social.top_retweeted_per_day, users.TOP_RETWEETED_PER_DAY_SQL),
     (social.place_counts, places.PLACE_COUNTS_SQL),
     (social.place_hour_activity, places.PLACE_HOUR_ACTIVITY_SQL),
+    (social.place_language_mix, places.PLACE_LANGUAGE_MIX_SQL),
     (social.hashtags_original, hashtags.HASHTAGS_ORIGINAL_SQL),
     (social.hashtags_geo, hashtags.HASHTAGS_GEO_SQL),
     (social.hashtag_daily_trend, hashtags.HASHTAG_DAILY_TREND_SQL),
