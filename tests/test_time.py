@@ -31,3 +31,24 @@ def test_sparse_hours_mean(spark):
     full = {r.hour: r.tweets for r in activity.hourly_profile_full(posts_df(spark, day1 + day2)).collect()}
     assert len(full) == 24 and full[10] == 2.0 and full[11] == 0.5 and full[0] == 0.0
     assert abs(sum(full.values()) * 2 - 5) < 1e-9
+
+
+def test_hour_and_day_match_zoneinfo(spark):
+    import random
+    from zoneinfo import ZoneInfo
+
+    rng = random.Random(7)
+    start = dt.datetime(2000, 1, 1, tzinfo=UTC).timestamp()
+    end = dt.datetime(2030, 1, 1, tzinfo=UTC).timestamp()
+    instants = [dt.datetime.fromtimestamp(rng.uniform(start, end), tz=UTC).replace(microsecond=0) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        for tz in ("UTC", "Europe/Madrid", "Atlantic/Canary", "Asia/Kolkata"):
+            rows = df.select(hour_in_zone(F.col("t"), tz).alias("h"), day_label(F.col("t"), tz).alias("d")).collect()
+            for t, row in zip(instants, rows):
+                local = t.astimezone(ZoneInfo(tz))
+                assert (row.h, row.d) == (local.hour, local.strftime("%m-%d-%y")), (tz, t)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
