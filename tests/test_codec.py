@@ -82,3 +82,66 @@ def test_haversine_distances(spark):
     assert abs(got[0] - 2 * math.pi * flights.EARTH_RADIUS_KM / 360) < 1e-9
     assert 500 < got[1] < 510
     assert got[2] == 0.0
+
+
+def _expected(payload):
+    """Reason and fields for a payload, from the plain rules of the flight record."""
+    if payload is None:
+        return "null_value", None
+    try:
+        text = payload.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8", None
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return "not_json_object", None
+    if not isinstance(doc, dict):
+        return "not_json_object", None
+    for name in ("callsign", "country"):
+        if doc.get(name) is not None and not isinstance(doc[name], str):
+            return "bad_field_type", None
+    for name in ("longitude", "latitude", "velocity", "vertical_rate"):
+        v = doc.get(name)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, (int, float))):
+            return "bad_field_type", None
+    fields = {n: doc.get(n) for n in ("callsign", "country")}
+    fields.update({n: None if doc.get(n) is None else float(doc[n]) for n in ("longitude", "latitude", "velocity", "vertical_rate")})
+    return None, fields
+
+
+def test_flight_fields_match_plain_json_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Random payloads made up for the test: each field missing, null, or of some JSON kind.
+    kinds = st.one_of(
+        st.none(), st.booleans(), st.integers(-10**30, 10**30),
+        st.floats(allow_nan=False, allow_infinity=False, width=64), st.text(max_size=8),
+        st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+    )
+    names = ["callsign", "country", "longitude", "latitude", "velocity", "vertical_rate", "baro_altitude"]
+    docs = st.dictionaries(st.sampled_from(names), kinds, max_size=7)
+    payloads = st.one_of(
+        docs.map(lambda d: json.dumps(d).encode()),
+        docs.map(lambda d: json.dumps(d, indent=2).encode()),
+        st.binary(max_size=12),
+        st.none(),
+    )
+    seen = []
+
+    @settings(max_examples=400, suppress_health_check=[HealthCheck.function_scoped_fixture], deadline=None)
+    @given(payloads)
+    def collect(p):
+        seen.append(p)
+
+    collect()
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(seen)], "i int, value binary")
+    got = {r["i"]: r["f"] for r in with_flight_fields(df).select("i", "f").collect()}
+    for i, payload in enumerate(seen):
+        reason, fields = _expected(payload)
+        f = got[i]
+        assert f["reason"] == reason, payload
+        if fields:
+            for name, value in fields.items():
+                assert f[name] == value, (payload, name)
