@@ -270,3 +270,37 @@ SELECT retweeted_status.id AS original_id, max(retweeted_status."user".screen_na
        min(created_at) AS first_retweet, max(created_at) AS last_retweet
 FROM posts WHERE retweeted_status.id IS NOT NULL GROUP BY 1
 """
+
+
+def author_cadence(posts: DataFrame) -> DataFrame:
+    """Per author: posts, active UTC days, posts per active day, and the longest run of consecutive active days.
+
+    Posts are first reduced to distinct (author, day) pairs; the run length
+    uses the gaps-and-islands trick (day minus its rank is constant along a
+    run) over one author's active days, at most one row per capture day.
+    """
+    daily = posts.groupBy(author().alias("screen_name"), date_in_zone(F.col("created_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    rank = F.row_number().over(Window.partitionBy("screen_name").orderBy("day"))
+    islands = daily.withColumn("island", F.date_sub(F.col("day"), rank))
+    runs = islands.groupBy("screen_name", "island").agg(F.count(F.lit(1)).alias("run"), F.sum("n").alias("n"))
+    return runs.groupBy("screen_name").agg(
+        F.sum("n").alias("posts"),
+        F.sum("run").alias("active_days"),
+        (F.sum("n") / F.sum("run")).alias("posts_per_active_day"),
+        F.max("run").alias("longest_streak"),
+    )
+
+
+AUTHOR_CADENCE_SQL = """
+WITH d AS (
+  SELECT "user".screen_name AS screen_name, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n
+  FROM posts GROUP BY 1, 2),
+i AS (
+  SELECT screen_name, n, day - CAST(row_number() OVER (PARTITION BY screen_name ORDER BY day) AS INTEGER) AS island FROM d),
+r AS (SELECT screen_name, island, count(*) AS run, sum(n) AS n FROM i GROUP BY 1, 2)
+SELECT screen_name, CAST(sum(n) AS BIGINT) AS posts, CAST(sum(run) AS BIGINT) AS active_days,
+       sum(n)::DOUBLE / sum(run) AS posts_per_active_day, max(run) AS longest_streak
+FROM r GROUP BY screen_name
+"""

@@ -187,3 +187,8 @@ def hashtag_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geotagged posts per place and detected language, with the language's share of the place."""
     return places.place_language_mix(_posts(spark, data_dir))
+
+
+def author_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, posts per active day and the longest run of consecutive active days."""
+    return users.author_cadence(_posts(spark, data_dir))

@@ -42,6 +42,7 @@ CASES = [
     (social.author_language_drift, users.AUTHOR_LANGUAGE_DRIFT_SQL),
     (social.retweet_decay, users.RETWEET_DECAY_SQL),
     (social.retweet_reach, users.RETWEET_REACH_SQL),
+    (social.author_cadence, users.AUTHOR_CADENCE_SQL),
     (social.uniform_sample, sampling.UNIFORM_SAMPLE_SQL),
     (social.region_ratio, sampling.REGION_RATIO_SQL),
     (social.region_fractions, sampling.REGION_FRACTIONS_SQL),
