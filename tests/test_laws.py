@@ -54,3 +54,17 @@ def test_inferred_json_round_trip(spark, sf001, tmp_path):
     back = inferred.select("_id", "text", F.col("user.screen_name").alias("sn"))
     orig = posts.select("_id", "text", F.col("user.screen_name").alias("sn"))
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_graph_laws(spark, odd):
+    from tertulia.operators import graph
+
+    edges = graph.retweet_edges(load(spark, odd, "posts"))
+    g = graph.Graph.from_edges(edges)
+    n_edges, total = edges.agg(F.count(F.lit(1)), F.sum("weight")).first()
+    assert g.in_degrees().agg(F.sum("inDegree")).first()[0] == n_edges
+    assert g.out_degrees().agg(F.sum("outDegree")).first()[0] == n_edges
+    strength = graph.retweet_strength(edges).agg(F.sum("in_strength"), F.sum("out_strength")).first()
+    assert tuple(strength) == (total, total)
+    assert g.vertices.count() <= 2 * n_edges
+    assert edges.where(F.col("weight") < 2).count() == 0
