@@ -58,3 +58,14 @@ def test_top_k_per_day_limits_before_shuffle(spark, sf001):
 def test_counts_are_partial_before_shuffle(spark, sf001):
     plan = _plan(social.hashtags_geo(spark, sf001))
     assert "partial_count" in plan
+
+
+def test_broadcast_needs_both_size_checks(spark, sf001):
+    from tertulia.operators.joins import checked_broadcast, estimated_bytes
+    from tertulia.sources.tables import load
+
+    provinces = load(spark, sf001, "provinces")
+    assert 0 < estimated_bytes(provinces) < 10_000_000
+    assert checked_broadcast(provinces)[1]
+    assert not checked_broadcast(provinces, max_rows=10)[1]
+    assert not checked_broadcast(provinces, max_bytes=10)[1]
