@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tertulia.functions.capture import capture_seconds
 from tertulia.operators import POST_COLUMNS
+from tertulia.operators.joins import checked_broadcast
 
 
 def latest_per_post(rows: DataFrame) -> DataFrame:
@@ -23,14 +24,22 @@ def latest_per_post(rows: DataFrame) -> DataFrame:
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch into the current table: a row is replaced only by a later capture.
 
-    The result depends only on the rows seen, never on how they were split
-    into batches or on their order, and merging the same batch again changes
+    ``current`` is a table this function produced (one row per id).  Only
+    ids present in the batch can change, so rows of other ids pass through
+    an anti-join untouched, with no shuffle when the batch's ids pass the
+    broadcast size checks, and only the touched ids are re-aggregated.  The
+    result depends only on the rows seen, never on how they were split into
+    batches or on their order, and merging the same batch again changes
     nothing.
     """
-    rows = batch.select(*POST_COLUMNS) if current is None else current.select(*POST_COLUMNS).unionByName(
-        batch.select(*POST_COLUMNS)
-    )
-    return latest_per_post(rows)
+    incoming = batch.select(*POST_COLUMNS)
+    if current is None:
+        return latest_per_post(incoming)
+    table = current.select(*POST_COLUMNS)
+    ids, _ = checked_broadcast(incoming.select("id").distinct())
+    untouched = table.join(ids, "id", "left_anti").select(*POST_COLUMNS)
+    touched = table.join(ids, "id", "left_semi").select(*POST_COLUMNS)
+    return untouched.unionByName(latest_per_post(touched.unionByName(incoming))).select(*POST_COLUMNS)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, out_dir: str, current_dir: str | None = None) -> DataFrame:

@@ -69,3 +69,16 @@ def test_broadcast_needs_both_size_checks(spark, sf001):
     assert checked_broadcast(provinces)[1]
     assert not checked_broadcast(provinces, max_rows=10)[1]
     assert not checked_broadcast(provinces, max_bytes=10)[1]
+
+
+def test_upsert_passes_untouched_rows_through_a_broadcast_anti_join(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tertulia.operators.upsert import merge_batch
+    from tertulia.sources.tables import load
+
+    posts = load(spark, sf001, "posts")
+    current = merge_batch(None, posts.where(F.col("_id") < "69b"))
+    merged = merge_batch(current, posts.where(F.col("_id") >= "69b"))
+    plan = _plan(merged)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
