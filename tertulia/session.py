@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
-# handling, and Arrow for the few pandas hand-offs.
+# handling, Arrow for the few pandas hand-offs, and Spark's cleaner removing
+# the checkpoint files of finished graph rounds once they go out of scope.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
