@@ -48,15 +48,18 @@ def pagerank(
             outdeg.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left"
         ).select("id", F.col("has_out").isNotNull().alias("has_out"))
     )
-    n = verts.count()
+    sizes = verts.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_out")).alias("dangling")).first()
+    n = sizes["n"]
     if n == 0:
         return spark.createDataFrame([], "id string, pagerank double")
     ranks = verts.select("id", "has_out", F.lit(1.0 / n).alias("pr"))
+    dangling = sizes["dangling"] / n
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0)).alias("dangling"))
         # Each vertex's own row and the shares it receives meet in one
         # aggregation by id: a single shuffle per round after the edge join.
+        # The rank mass held by vertices without out-edges comes from the
+        # previous round as a number, so it costs no extra job.
         received = shares.join(ranks.select(F.col("id").alias("src"), "pr"), "src").select(
             F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
             F.lit(None).cast("double").alias("old"), (F.col("pr") * F.col("share")).alias("c"),
@@ -66,18 +69,22 @@ def pagerank(
             own.unionByName(received)
             .groupBy("id")
             .agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.sum("c").alias("inflow"))
-            .crossJoin(F.broadcast(dangling))
             .select(
                 "id", "has_out", "old",
-                (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.col("dangling") / n)).alias("pr"),
+                (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling / n))).alias("pr"),
             )
         )
-        # The largest relative change is observed while the round is checkpointed,
-        # so each round costs one Spark job.
+        # The largest relative change and the next dangling mass are observed
+        # while the round is checkpointed, so each round costs one Spark job.
         change = Observation()
-        step = step.observe(change, F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("d"))
+        step = step.observe(
+            change,
+            F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("d"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("pr"))), F.lit(0.0)).alias("dangling"),
+        )
         ranks = _persisted(step.select("id", "has_out", "pr"))
-        delta = change.get.get("d")
+        metrics = change.get
+        delta, dangling = metrics.get("d"), metrics.get("dangling", 0.0)
         if delta is None or delta < tol:
             break
     return ranks.select("id", F.col("pr").alias("pagerank"))
