@@ -210,3 +210,31 @@ def test_console_lines_publish_once(spark, tmp_path):
     (folder / "b.txt").write_text("adios\n", encoding="utf-8")
     published = message_streams.publish_console_lines(spark, str(folder), target)
     assert published.count() == 5 and all(r.key is None and r.topic == "typed" for r in published.collect())
+
+
+def test_resend_rule_matches_brute_force(spark, tmp_path):
+    import random
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 20, 8, 0, tzinfo=dt.timezone.utc)
+    # Records made up for the test: few keys and values so resends are common.
+    rows, offsets = [], {0: 0, 1: 0}
+    for _ in range(120):
+        p = rng.choice([0, 1])
+        offsets[p] += rng.randint(1, 3)
+        key = rng.choice([b"A", b"B", None])
+        value = rng.choice([b"{}", b"{\"x\":1}", None])
+        ts = t0 + dt.timedelta(seconds=rng.randint(0, 40 * 60))
+        rows.append((key, value, "flights", p, offsets[p], ts, 0))
+    landing = str(tmp_path / "log")
+    spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(landing)
+    target = StreamTarget.under(str(tmp_path / "dedup"))
+    message_streams.start_flight_dedup(stream_folder(spark, landing, "messages"), target)
+    kept = sorted((r.partition, r.offset) for r in spark.read.parquet(target.output).collect())
+    window = dt.timedelta(minutes=10)
+    expected = sorted(
+        (p, o) for k, v, _, p, o, ts, _ in rows
+        if not any(p2 == p and o2 < o and k2 == k and v2 == v and abs(ts2 - ts) <= window
+                   for k2, v2, _, p2, o2, ts2, _ in rows)
+    )
+    assert kept == expected
