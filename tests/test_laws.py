@@ -68,3 +68,12 @@ def test_graph_laws(spark, odd):
     assert tuple(strength) == (total, total)
     assert g.vertices.count() <= 2 * n_edges
     assert edges.where(F.col("weight") < 2).count() == 0
+
+
+def test_language_shares_sum_to_one(spark, odd):
+    posts = load(spark, odd, "posts")
+    daily = post_ops.language_mix_daily(posts).groupBy("day").agg(F.sum("share").alias("s"))
+    assert daily.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+    per_place = places.place_language_mix(posts).groupBy("name").agg(F.sum("share").alias("s"))
+    assert per_place.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+    assert per_place.count() == places.place_counts(posts).count()
