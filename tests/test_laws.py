@@ -77,3 +77,14 @@ def test_language_shares_sum_to_one(spark, odd):
     per_place = places.place_language_mix(posts).groupBy("name").agg(F.sum("share").alias("s"))
     assert per_place.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
     assert per_place.count() == places.place_counts(posts).count()
+
+
+def test_flight_poll_counts_add_up(spark, odd):
+    from tertulia.operators import flights
+
+    snaps = load(spark, odd, "snapshots")
+    per_poll = flights.flights_per_poll(snaps).agg(F.sum("reported"), F.sum("in_box"), F.count(F.lit(1))).first()
+    states = flights.flight_states(snaps)
+    assert per_poll[0] == states.count()
+    assert per_poll[1] == flights.flights_in_bbox(states).count()
+    assert per_poll[2] == snaps.count()
