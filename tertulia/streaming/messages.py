@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tertulia.operators.messages import PARSE_FLIGHT_MESSAGES_SQL, decoded_flights, message_values
 from tertulia.session import new_run_dir
 from tertulia.sources.tables import stream
-from tertulia.sources.topics import lines_to_messages
+from tertulia.sources.topics import lines_to_messages, read_topic_stream
 from tertulia.streaming.common import StreamTarget, append_files
 
 FLIGHT_TABLE_COLUMNS = [
@@ -176,3 +176,21 @@ FROM ({PARSE_FLIGHT_MESSAGES_SQL}) p
 JOIN messages m ON m.topic = 'flights' AND m."partition" = p."partition" AND m."offset" = p."offset"
 WHERE NOT p.is_corrupt
 """
+
+
+def start_flight_consumer_from_kafka(
+    spark: SparkSession, servers: str, target: StreamTarget, topic: str = "flights", **trigger
+) -> StreamingQuery:
+    """Consume a live Kafka topic into the flight table and quarantine (needs Spark's Kafka connector).
+
+    The Kafka source yields exactly the message-table columns, so the same
+    decoding and routing run on a broker as on a landed topic folder.
+    """
+    return start_flight_consumer(read_topic_stream(spark, servers, topic), target, **trigger)
+
+
+def start_flight_dedup_from_kafka(
+    spark: SparkSession, servers: str, target: StreamTarget, topic: str = "flights", **trigger
+) -> StreamingQuery:
+    """Drop resent flight records from a live Kafka topic (needs Spark's Kafka connector)."""
+    return start_flight_dedup(read_topic_stream(spark, servers, topic), target, **trigger)

@@ -19,3 +19,18 @@ def test_lines_become_keyless_records(spark):
     assert [(r.key, bytes(r.value), r.topic) for r in rows] == [
         (None, "hola\tqué tal".encode(), "typed"), (None, b"", "typed"),
     ]
+
+
+def test_kafka_source_needs_its_connector(spark, tmp_path):
+    import pytest
+
+    from tertulia.streaming.common import StreamTarget
+    from tertulia.streaming.messages import start_flight_consumer_from_kafka
+
+    try:
+        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
+        pytest.skip("the Kafka connector is installed; this checks the error without it")
+    except Exception:
+        pass
+    with pytest.raises(Exception, match="(?i)kafka"):
+        start_flight_consumer_from_kafka(spark, "localhost:1", StreamTarget.under(str(tmp_path / "k")))
