@@ -90,41 +90,52 @@ def pagerank(
     return ranks.select("id", F.col("pr").alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def star_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the vertices that ``src, dst`` edges join: ``id, component``.
+
+    ``component`` is the smallest id in the component.  Each round links every
+    vertex's larger neighbours to its smallest one, then every vertex and its
+    smaller neighbours to the smallest of those (the alternating star
+    contraction of Kiveris et al., 2014).  Long chains fold in a number of
+    rounds that grows with the logarithm of their length, and rounds go on
+    until the edges no longer change, when each component is a star around its
+    smallest id.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    stars = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("to")
+    ).distinct()
+    before = None
+    while True:
+        both = stars.union(stars.select("to", "id"))
+        lowest = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("low"))
+        large = both.where(F.col("to") > F.col("id")).join(lowest, "id").select(F.col("to").alias("id"), F.col("low").alias("to"))
+        lowest = large.groupBy("id").agg(F.min("to").alias("low"))
+        small = large.join(lowest, "id").select(
+            F.explode(F.array(F.struct("id", F.col("low").alias("to")), F.struct(F.col("to").alias("id"), F.col("low").alias("to")))).alias("e")
+        ).select("e.*").where(F.col("id") != F.col("to")).distinct()
+        # The edges are counted and fingerprinted while the round is checkpointed: one job per round.
+        seen = Observation()
+        stars = _persisted(small.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "to")).alias("x")))
+        now = (seen.get.get("n"), seen.get.get("x"))
+        if now == before or not now[0]:
+            break
+        before = now
+    return stars.union(stars.select("to", "to")).distinct().withColumnRenamed("to", "component")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components: ``id, component, size``.
 
-    ``component`` is the smallest id (code-point order) in the component.
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label, which roughly halves long
-    chains.  Rounds stop when no label changes.
+    ``component`` is the smallest id (code-point order) in the component; a
+    vertex without edges is its own.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    adjacency = _persisted(
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    found = star_components(edges)
+    labels = vertices.select("id").distinct().join(found, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
     )
-    labels = _persisted(vertices.select("id").distinct().select("id", F.col("id").alias("comp")))
-    for _ in range(max_iter):
-        offers = (
-            adjacency.join(labels.select(F.col("id").alias("src"), "comp"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("comp").alias("offer"))
-        )
-        moved = labels.join(offers, "id", "left").select(
-            "id", F.least("comp", F.coalesce("offer", "comp")).alias("comp"), F.col("comp").alias("before")
-        )
-        jumped = moved.alias("m").join(
-            moved.select(F.col("id").alias("jid"), F.col("comp").alias("jcomp")), F.col("m.comp") == F.col("jid"), "left"
-        ).select("id", F.least("comp", F.coalesce("jcomp", "comp")).alias("comp"), "before")
-        # Changed labels are counted while the round is checkpointed: one job per round.
-        moves = Observation()
-        jumped = jumped.observe(moves, F.count_if(F.col("comp") != F.col("before")).alias("changed"))
-        labels = _persisted(jumped.select("id", "comp"))
-        if not moves.get.get("changed"):
-            break
-    sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "comp").select("id", F.col("comp").alias("component"), "size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("id", "component", "size")
 
 
 def hops_to(edges: DataFrame, target: str, max_iter: int = 10_000) -> DataFrame:

@@ -98,3 +98,11 @@ def test_components_and_hops_match_brute_force(spark):
                 dist[u] = dist[v] + 1
                 q.append(u)
     assert hops == dist
+
+
+def test_components_of_a_long_chain_in_an_awkward_order(spark):
+    names = [f"{i:04d}" for i in [0, *range(1200, 0, -1)]]
+    edges = spark.createDataFrame(list(zip(names, names[1:])) + [("x", "y"), ("y", "y")], "src string, dst string")
+    vertices = spark.createDataFrame([(n,) for n in [*names, "x", "y", "z"]], "id string")
+    got = {r.id: (r.component, r["size"]) for r in graph_algorithms.connected_components(vertices, edges).collect()}
+    assert got == {**{n: ("0000", 1201) for n in names}, "x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
