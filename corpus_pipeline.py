@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from tertulia.llm.decontamination import find_test_items
 from tertulia.llm.near_duplicates import group_near_duplicates
 from tertulia.llm.packing import TOKENIZER, pack_documents
+from tertulia.llm.surrogates import replace_personal_data
+from tertulia.llm.toxicity import labelled_texts, learn_toxicity, score_toxicity
 from tertulia.session import new_run_dir
 from tertulia.sources.tables import load
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that are more likely toxic than not, as the labels of this corpus teach."""
+    model = learn_toxicity(labelled_texts(docs, load(spark, data_dir, "labels")))
+    return score_toxicity(docs, model).where(F.col("score") < 0.5).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     kept = group_near_duplicates(docs).where("kept").select("doc_id")
@@ -26,14 +34,21 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return found.where(F.size("passages") == 0).select(docs.columns)
 
 
+def replace_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Put surrogates in place of personal data."""
+    return replace_personal_data(docs, spark.conf.get("spark.tertulia.surrogate.key", "tertulia")).select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
+    ("personal data", replace_private),
     ("packing", pack),
 ]
 
