@@ -97,16 +97,20 @@ def _forest_rows(batches):
 
 
 def _neighbours(batches):
-    """Pairs of nodes at most ``NEIGHBOURS`` apart in one region of a sorted partition, and the partition's border rows."""
+    """Pairs of nodes at most ``NEIGHBOURS`` apart in one region of a sorted partition, and the partition's border rows.
+
+    ``place`` is how far apart a pair is, or where in the partition a border row lies.
+    """
     table = pa.Table.from_batches(list(batches))
     if not table.num_rows:
         return
     region, node = table.column("region").to_numpy(), table.column("node").to_numpy()
-    left, right = [], []
+    left, right, distance = [], [], []
     for apart in range(1, NEIGHBOURS + 1):
         same = np.flatnonzero(region[apart:] == region[:-apart])
         left.append(node[same])
         right.append(node[same + apart])
+        distance.append(np.full(len(same), apart))
     size = len(node)
     border = np.unique(np.concatenate([np.arange(min(NEIGHBOURS, size)), np.arange(max(size - NEIGHBOURS, 0), size)]))
     pairs = sum(map(len, left))
@@ -116,7 +120,7 @@ def _neighbours(batches):
         [
             pa.array(np.concatenate([*left, node[border]])), pa.array(np.concatenate([*right, node[border]])),
             pa.array(np.concatenate([np.full(pairs, -1), np.full(len(border), number)]).astype(np.int32)),
-            fill(border), fill(np.full(len(border), size)), fill(region[border]),
+            pa.array(np.concatenate([*distance, border])), fill(np.full(len(border), size)), fill(region[border]),
         ],
         ["a", "b", "partition", "place", "size", "region"],
     )
@@ -201,10 +205,10 @@ def group_near_duplicates(
         _neighbours, "a long, b long, partition int, place long, size long, region long"
     ))
     borders = near.where(F.col("partition") >= 0).groupBy(F.lit("borders")).applyInArrow(_across_borders, "a long, b long")
-    candidates = near.where(F.col("partition") < 0).select("a", "b").union(borders).select(
-        F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
-    ).distinct()
-    candidates = stored("candidates", candidates)
+    pairs = near.where(F.col("partition") < 0).select("a", "b", "place").union(borders.withColumn("place", F.lit(1)))
+    candidates = stored("candidates", pairs.groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).agg(
+        F.min("place").alias("apart")
+    ))
 
     # One set for each class that has a candidate; the rest of the corpus stays where it is.
     wanted = candidates.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
@@ -213,8 +217,18 @@ def group_near_duplicates(
     side = lambda end, tag: sets.select(
         F.col("node").alias(end), F.col("n_shingles").alias(f"n_{tag}"), F.col("members").alias(f"members_{tag}")
     )
-    links = candidates.join(side("src", "a"), "src").join(side("dst", "b"), "dst").mapInArrow(_confirm(percent), "dst long, src long")
-    members = star_components(links).withColumnRenamed("id", "node")
+    confirmed = lambda pairs: pairs.select("src", "dst").join(side("src", "a"), "src").join(side("dst", "b"), "dst").mapInArrow(
+        _confirm(percent), "dst long, src long"
+    )
+    # Next neighbours already join most of a crowd of similar texts.  Of the other candidates only those between
+    # different groups can still change a group, so only they are compared.
+    first = star_components(confirmed(candidates.where(F.col("apart") == 1)))
+    group = lambda end: first.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
+    other = candidates.where(F.col("apart") > 1).join(group("src"), "src", "left").join(group("dst"), "dst", "left").where(
+        F.coalesce("src_group", "src") != F.coalesce("dst_group", "dst")
+    )
+    stars = first.select(F.col("id").alias("dst"), F.col("component").alias("src"))
+    members = star_components(stars.unionByName(confirmed(other))).withColumnRenamed("id", "node")
 
     labelled = classes.select("node", "first_id", "texts").join(members, "node", "left")
     lowest = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("lowest"))
