@@ -169,8 +169,8 @@ def flights_per_poll(snapshots: DataFrame, box: BoundingBox = IBERIA) -> DataFra
         "poll_id",
         "polled_at",
         states.isNotNull().alias("returned"),
-        F.coalesce(F.size(states), F.lit(0)).cast("int").alias("reported"),
-        F.coalesce(F.size(in_box), F.lit(0)).cast("int").alias("in_box"),
+        F.when(states.isNull(), 0).otherwise(F.size(states)).cast("int").alias("reported"),
+        F.when(states.isNull(), 0).otherwise(F.size(in_box)).cast("int").alias("in_box"),
     )
 
 
@@ -212,14 +212,14 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 def flight_distance_per_day(states: DataFrame) -> DataFrame:
     """Per aircraft and UTC day: located positions and kilometres flown between consecutive ones.
 
-    Positions are ordered by poll time, then position in the poll.  The
-    window is partitioned by (aircraft, day), so one group holds at most a
-    day of polls for one aircraft however long the capture runs.
+    Positions are ordered by poll time, then position in the poll.  A leg
+    belongs to the day it ends on, so one across midnight counts for the later
+    day.
     """
     located = states.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "icao24", date_in_zone(F.col("polled_at")).alias("day"), "polled_at", "idx", "latitude", "longitude"
     )
-    w = Window.partitionBy("icao24", "day").orderBy("polled_at", "idx")
+    w = Window.partitionBy("icao24").orderBy("polled_at", "idx")
     legs = located.select(
         "icao24", "day",
         haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude")).alias(
@@ -238,8 +238,8 @@ WITH s AS (
   FROM ({FLIGHT_STATES_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 l AS (
   SELECT icao24, day,
-         lag(latitude) OVER (PARTITION BY icao24, day ORDER BY polled_at, idx) AS lat0,
-         lag(longitude) OVER (PARTITION BY icao24, day ORDER BY polled_at, idx) AS lon0,
+         lag(latitude) OVER (PARTITION BY icao24 ORDER BY polled_at, idx) AS lat0,
+         lag(longitude) OVER (PARTITION BY icao24 ORDER BY polled_at, idx) AS lon0,
          latitude, longitude
   FROM s)
 SELECT icao24, day, count(*) AS positions,

@@ -8,6 +8,8 @@ deep, and a lost executor costs one round, not the whole lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-6,
-    max_iter: int = 500,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
@@ -55,7 +56,7 @@ def pagerank(
     ranks = verts.select("id", "has_out", F.lit(1.0 / n).alias("pr"))
     dangling = sizes["dangling"] / n
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    while True:
         # Each vertex's own row and the shares it receives meet in one
         # aggregation by id: a single shuffle per round after the edge join.
         # The rank mass held by vertices without out-edges comes from the
@@ -138,7 +139,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("id", "component", "size")
 
 
-def hops_to(edges: DataFrame, target: str, max_iter: int = 10_000) -> DataFrame:
+def hops_to(edges: DataFrame, target: str) -> DataFrame:
     """Fewest directed hops from each vertex that can reach ``target``; ``target`` itself has 0.
 
     Breadth-first search over reversed edges, one frontier per round; a
@@ -150,7 +151,7 @@ def hops_to(edges: DataFrame, target: str, max_iter: int = 10_000) -> DataFrame:
     reverse = _persisted(edges.select("src", "dst").distinct())
     settled = _persisted(spark.createDataFrame([(target, 0)], "id string, hops int"))
     frontier = settled
-    for depth in range(1, max_iter + 1):
+    for depth in count(1):
         reached = (
             reverse.join(frontier.select(F.col("id").alias("dst")), "dst")
             .select(F.col("src").alias("id"))
@@ -163,7 +164,7 @@ def hops_to(edges: DataFrame, target: str, max_iter: int = 10_000) -> DataFrame:
         frontier = _persisted(reached.observe(size, F.count(F.lit(1)).alias("n")))
         if not size.get.get("n"):
             break
-        settled = _persisted(settled.union(frontier))
+        settled = settled.union(frontier)
     return settled
 
 

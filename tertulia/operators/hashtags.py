@@ -99,21 +99,18 @@ GROUP BY capital, hashtag
 """
 
 
-def approx_top_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent case-folded hashtags over all posts.
+def approx_top_hashtags(posts: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent case-folded hashtags over all posts, estimated in one pass.
 
-    Counts come from one partial-then-final aggregation (per-task hash maps
-    spill to disk, so memory stays bounded); the top ``k`` is taken with a
-    bounded per-partition heap (``TakeOrderedAndProject``), never a full sort.
-    The counts are exact, which is inside any allowed estimation error.
+    Each task keeps a sketch of at most ``tracked`` hashtags, and only the
+    sketches are merged, so nothing is shuffled by hashtag.  Counts are exact
+    while there are no more hashtags than that.
     """
-    counts = (
-        posts.select(F.explode(hashtag_tokens(F.col("text"), "folded")).alias("hashtag"))
-        .groupBy("hashtag")
-        .agg(F.count(F.lit(1)).cast("double").alias("num"))
-    )
-    return counts.orderBy(F.desc("num"), F.asc("hashtag")).limit(k)
-
+    tags = posts.select(F.explode(hashtag_tokens(F.col("text"), "folded")).alias("hashtag"))
+    top = tags.agg(F.call_function("approx_top_k", F.col("hashtag"), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("hashtag"), F.col("t.count").cast("double").alias("num")
+    ).orderBy(F.desc("num"), F.asc("hashtag"))
 
 
 def place_top_hashtags(posts: DataFrame, k: int = 3) -> DataFrame:

@@ -72,19 +72,17 @@ FROM messages GROUP BY topic, "partition"
 def retained_messages(messages: DataFrame, retention_ms: int = 7_200_000, as_of=None) -> DataFrame:
     """Records with ``timestamp >= as_of - retention``; ``as_of`` defaults to the newest timestamp.
 
-    The newest timestamp is a one-row aggregate joined back by broadcast.
-    Nothing is deleted from the source.
+    The newest timestamp is read first, from that column alone, so that the
+    bound is a constant that Parquet can skip row groups by.  Nothing is
+    deleted from the source.
     """
     if as_of is None:
-        bound = messages.agg(F.max("timestamp").alias("as_of"))
+        newest = messages.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+        as_of = F.timestamp_micros(F.lit(newest).cast("long"))
     else:
-        bound = messages.sparkSession.createDataFrame([(as_of,)], "as_of timestamp")
-    cutoff = bound.select((F.col("as_of") - F.make_dt_interval(secs=F.lit(retention_ms / 1000.0))).alias("cutoff"))
-    return (
-        messages.crossJoin(F.broadcast(cutoff))
-        .where(F.col("timestamp") >= F.col("cutoff"))
-        .select(*MESSAGE_COLUMNS)
-    )
+        as_of = F.lit(as_of)
+    cutoff = as_of - F.make_dt_interval(secs=F.lit(retention_ms / 1000.0))
+    return messages.where(F.col("timestamp") >= cutoff).select(*MESSAGE_COLUMNS)
 
 
 RETAINED_MESSAGES_SQL = """

@@ -97,6 +97,67 @@ FROM a JOIN r ON a.screen_name = r.screen_name
 """
 
 
+USER_INFLUENCE_ROWS_SQL = """
+WITH a AS (
+  SELECT "user".screen_name AS screen_name, max("user".friends_count) AS friends_count,
+         count(*) AS tweets, max("user".followers_count) AS followers_count
+  FROM posts WHERE "user".lang = 'es' GROUP BY 1),
+r AS (SELECT retweeted_status."user".screen_name AS screen_name, count(*) AS retweeted
+      FROM posts WHERE retweeted_status IS NOT NULL GROUP BY 1)
+SELECT a.screen_name, friends_count, followers_count, tweets, retweeted, retweeted::DOUBLE / tweets AS ratio_tweet_retweeted
+FROM a JOIN r ON a.screen_name = r.screen_name
+"""
+
+
+def retweeted_authors_unranked(posts: DataFrame, lang: str = "es") -> DataFrame:
+    """Retweeted authors without a post under a ``lang`` profile, whom the influence ranking leaves out."""
+    received = retweets_received(posts, distinct=False).where(F.col("screen_name").isNotNull())
+    own = posts.groupBy(author().alias("screen_name")).agg(
+        F.count_distinct("_id").alias("own_posts"), F.coalesce(F.bool_or(F.col("user.lang") == lang), F.lit(False)).alias("ranked")
+    )
+    return (
+        received.join(own, "screen_name", "left")
+        .where(~F.coalesce("ranked", F.lit(False)))
+        .select("screen_name", "retweeted", F.coalesce("own_posts", F.lit(0)).alias("own_posts"))
+        .orderBy(F.desc("retweeted"), "screen_name")
+    )
+
+
+RETWEETED_AUTHORS_UNRANKED_SQL = """
+SELECT r.screen_name, r.retweeted, coalesce(o.own_posts, 0) AS own_posts
+FROM (SELECT retweeted_status."user".screen_name AS screen_name, count(*) AS retweeted
+      FROM posts WHERE retweeted_status."user".screen_name IS NOT NULL GROUP BY 1) r
+LEFT JOIN (SELECT "user".screen_name AS screen_name, count(DISTINCT _id) AS own_posts FROM posts GROUP BY 1) o
+  ON o.screen_name = r.screen_name
+WHERE r.screen_name NOT IN (SELECT "user".screen_name FROM posts WHERE "user".lang = 'es' AND "user".screen_name IS NOT NULL)
+"""
+
+
+def retweet_language_flow(posts: DataFrame, user_info: DataFrame) -> DataFrame:
+    """Retweets by the retweeter's profile language and the original author's stored profile language.
+
+    Retweets are counted for each author and language before the join, so a
+    popular author is a few rows there.  Of several stored profiles the most
+    followed counts, then the smallest language.
+    """
+    counts = posts.where(F.col("retweeted_status").isNotNull()).groupBy(
+        retweeted_author().alias("id"), F.col("user.lang").alias("retweeter_lang")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("followers")).alias("f"), F.col("lang").isNull().alias("none"), "lang"))["lang"]
+    profiles = user_info.groupBy("id").agg(best.alias("author_lang"))
+    return counts.join(profiles, "id", "left").groupBy("retweeter_lang", "author_lang").agg(F.sum("n").alias("retweets"))
+
+
+RETWEET_LANGUAGE_FLOW_SQL = """
+SELECT p."user".lang AS retweeter_lang, u.lang AS author_lang, count(*) AS retweets
+FROM posts p LEFT JOIN (
+  SELECT id, lang FROM user_info
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY followers DESC, lang NULLS LAST) = 1) u
+  ON u.id = p.retweeted_status."user".screen_name
+WHERE p.retweeted_status IS NOT NULL GROUP BY ALL
+"""
+
+
 def influence_with_profiles(influence: DataFrame, user_info: DataFrame) -> DataFrame:
     """Influence rows with the largest stored follower count for the exact screen name.
 

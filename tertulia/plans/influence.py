@@ -27,15 +27,8 @@ def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_influence(spark, load(spark, data_dir, "posts"), new_run_dir(spark, "user_influence"))
 
 
-# The same two reports written as Spark SQL over registered views.
-USER_AGG_SPARK_SQL = """
-SELECT user.screen_name AS screen_name, MAX(user.friends_count) AS friends_count,
-       COUNT(DISTINCT _id) AS tweets, MAX(user.followers_count) AS followers_count
-FROM {posts}
-WHERE user.lang = 'es'
-GROUP BY 1
-ORDER BY 3 DESC, 1
-"""
+# Reports written as Spark SQL over the author summary.
+BUSIEST_AUTHORS_SPARK_SQL = "SELECT * FROM {user_agg} ORDER BY tweets DESC, screen_name"
 
 USER_INFLUENCE_SPARK_SQL = """
 SELECT u.screen_name, u.friends_count, u.followers_count, u.tweets, r.retweeted,
@@ -51,13 +44,11 @@ ORDER BY 6 DESC, 1
 
 
 def user_activity_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The author summary as SQL text over the posts view (must equal ``user_activity``)."""
-    posts = load(spark, data_dir, "posts")
-    return spark.sql(USER_AGG_SPARK_SQL, posts=posts)
+    """The author summary, queried with SQL."""
+    return spark.sql(BUSIEST_AUTHORS_SPARK_SQL, user_agg=users.user_activity(load(spark, data_dir, "posts")))
 
 
 def user_influence_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The influence ranking as SQL text; the author summary is aggregated before the join."""
     posts = load(spark, data_dir, "posts")
-    user_agg = spark.sql(USER_AGG_SPARK_SQL, posts=posts)
-    return spark.sql(USER_INFLUENCE_SPARK_SQL, user_agg=user_agg, posts=posts)
+    return spark.sql(USER_INFLUENCE_SPARK_SQL, user_agg=users.user_activity(posts), posts=posts)

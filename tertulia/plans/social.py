@@ -31,6 +31,21 @@ def user_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_retweets(_posts(spark, data_dir))
 
 
+def user_influence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The influence ranking with repeated documents counted every time."""
+    return users.user_influence(_posts(spark, data_dir), distinct=False)
+
+
+def retweeted_authors_unranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweeted authors whom the influence ranking leaves out."""
+    return users.retweeted_authors_unranked(_posts(spark, data_dir))
+
+
+def retweet_language_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweets between the languages of retweeters and original authors."""
+    return users.retweet_language_flow(_posts(spark, data_dir), load(spark, data_dir, "user_info"))
+
+
 def influence_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The influence ranking with the largest stored follower count per exact screen name."""
     influence = users.user_influence(_posts(spark, data_dir))

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tertulia.operators.messages import PARSE_FLIGHT_MESSAGES_SQL, decoded_flights, message_values
 from tertulia.session import new_run_dir
 from tertulia.sources.tables import stream
 from tertulia.sources.topics import lines_to_messages, read_topic_stream
-from tertulia.streaming.common import StreamTarget, append_files
+from tertulia.streaming.common import BATCH_ID, StreamTarget, append_files, finish, with_trigger
 
 FLIGHT_TABLE_COLUMNS = [
     "partition", "offset", "timestamp", "callsign", "country", "longitude", "latitude", "velocity", "vertical_rate",
@@ -54,16 +50,22 @@ def start_flight_consumer(messages: DataFrame, target: StreamTarget, **trigger)
     return append_files(consumed_flights(messages), target, partition_by=["output"], **trigger)
 
 
+CONSUMED = (
+    "partition int, offset long, timestamp timestamp, callsign string, country string, longitude double, latitude double, "
+    "velocity double, vertical_rate double, reason string, raw binary, output string"
+)
+
+
 def flight_table(spark: SparkSession, target: StreamTarget, view: str | None = "flights") -> DataFrame:
     """The consumed flight table; registered for SQL as ``view`` when given."""
-    table = spark.read.parquet(target.output).where(F.col("output") == "flights").select(*FLIGHT_TABLE_COLUMNS)
+    table = spark.read.schema(CONSUMED).parquet(target.output).where(F.col("output") == "flights").select(*FLIGHT_TABLE_COLUMNS)
     if view:
         table.createOrReplaceTempView(view)
     return table
 
 
 def quarantine_table(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    return spark.read.parquet(target.output).where(F.col("output") == "quarantine").select(
+    return spark.read.schema(CONSUMED).parquet(target.output).where(F.col("output") == "quarantine").select(
         "partition", "offset", "reason", "raw"
     )
 
@@ -74,73 +76,89 @@ def flight_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_table(spark, target)
 
 
+# One row for each trimmed callsign; place and country come from its latest record.
+STORED_FLIGHTS_REPORT = """
+SELECT callsign, reports, first_seen, last_seen, latest.country, latest.longitude, latest.latitude, max_velocity
+FROM (
+  SELECT nullif(trim(callsign), '') AS callsign, count(*) AS reports, min(timestamp) AS first_seen,
+         max(timestamp) AS last_seen, max(velocity) AS max_velocity,
+         max_by(struct(country, longitude, latitude), struct(timestamp, partition, offset)) AS latest
+  FROM flights GROUP BY 1)
+"""
+
+
+def stored_flights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the flight topic and ask the ``flights`` view how often, when and where each flight was reported."""
+    flight_consume(spark, data_dir)
+    return spark.sql(STORED_FLIGHTS_REPORT)
+
+
 RESEND_WINDOW_US = 10 * 60 * 1_000_000
-DEDUP_OUTPUT = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-DEDUP_STATE = "offsets array<bigint>, times array<bigint>"
+DEDUP_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
+DEDUP_LOG = f"key binary, value binary, partition int, offset long, timestamp timestamp, resend boolean, {BATCH_ID} long"
 
 
-def _first_copies(
-    group: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep records of one (partition, key, value) group that no earlier offset within 10 minutes repeats.
+def mark_resends(records: DataFrame) -> DataFrame:
+    """Add ``resend``: whether an earlier offset of the partition has the same key and value within 10 minutes.
 
-    State holds the (offset, event time) of copies seen recently; entries
-    older than the watermark minus the resend window can match no later
-    record and are dropped, and the whole state expires by event-time timeout.
+    Records are compared inside 10-minute buckets, each with a copy of the
+    records next to it, so that a payload sent all day is no single group.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen_offsets: list[int] = []
-    seen_times: list[int] = []
-    if state.exists:
-        offsets, times = state.get
-        seen_offsets, seen_times = list(offsets), list(times)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-    keep = []
-    for offset, ts in zip(rows["offset"].tolist(), rows["_ts_us"].tolist()):
-        resend = any(o < offset and abs(t - ts) <= RESEND_WINDOW_US for o, t in zip(seen_offsets, seen_times))
-        keep.append(not resend)
-        seen_offsets.append(offset)
-        seen_times.append(ts)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    horizon = watermark_us - RESEND_WINDOW_US
-    pairs = [(o, t) for o, t in zip(seen_offsets, seen_times) if t >= horizon]
-    state.update(([o for o, _ in pairs], [t for _, t in pairs]))
-    latest_ms = max(t for _, t in pairs) // 1000 if pairs else watermark_us // 1000
-    state.setTimeoutTimestamp(latest_ms + RESEND_WINDOW_US // 1000 + 1)
-    out = rows[keep]
-    if len(out):
-        yield out[["key", "value", "partition", "offset", "timestamp"]]
-
-
-def first_flight_copies(messages: DataFrame, topic: str = "flights", lateness: str = "10 minutes") -> DataFrame:
-    """Flight records that are not resends of an earlier offset in the same partition.
-
-    A resend has byte-equal key and value (nulls equal) to a record with a
-    smaller offset in the same partition, within 10 minutes of it.  Grouping
-    is by (partition, key, value), so even a constant key spreads over as
-    many groups as there are distinct payloads; per-group state is bounded
-    in time by the watermark.
+    micros = F.unix_micros("timestamp")
+    bucket = F.floor(micros / RESEND_WINDOW_US)
+    near = records.withColumn("_micros", micros).withColumn("_shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+    near = near.withColumn("_bucket", bucket + F.col("_shift"))
+    same = Window.partitionBy("partition", "key", "value", "_bucket").orderBy("_micros").rangeBetween(-RESEND_WINDOW_US, RESEND_WINDOW_US)
+    marked = near.withColumn("resend", F.min("offset").over(same) < F.col("offset"))
+    return marked.where(F.col("_shift") == 0).drop("_micros", "_shift", "_bucket")
+
+
+def _dedup_log(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    return spark.read.schema(DEDUP_LOG).parquet(target.output)
+
+
+def start_flight_dedup(
+    messages: DataFrame, target: StreamTarget, topic: str = "flights", available_now: bool = True,
+    interval: str | None = None, wait: bool = True,
+) -> StreamingQuery:
+    """Log every flight record of the stream with a mark on resends.
+
+    A batch is compared with itself and with the logged records that lie
+    within 10 minutes of its own times.  So no record is dropped for being
+    late, however far one partition lags behind another, and what is read
+    back stays bounded in time.
     """
-    records = (
-        messages.where(F.col("topic") == topic)
-        .select("key", "value", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("_ts_us"))
-        .withWatermark("timestamp", lateness)
-    )
-    return records.groupBy("partition", "key", "value").applyInPandasWithState(
-        _first_copies, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    spark = messages.sparkSession
+    spark.createDataFrame([], DEDUP_LOG).drop(BATCH_ID).write.mode("append").parquet(target.output)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        oldest, newest = batch.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+        if oldest is not None:
+            bound = lambda micros: F.timestamp_micros(F.lit(micros))
+            logged = _dedup_log(batch.sparkSession, target).where(
+                (F.col(BATCH_ID) < batch_id)
+                & F.col("timestamp").between(bound(oldest - RESEND_WINDOW_US), bound(newest + RESEND_WINDOW_US))
+            )
+            both = batch.withColumn("_new", F.lit(True)).unionByName(logged.select(*DEDUP_COLUMNS, F.lit(False).alias("_new")))
+            marked = mark_resends(both).where("_new").drop("_new").withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+            marked.write.mode("append").partitionBy(BATCH_ID).parquet(target.output)
+        batch.unpersist()
 
+    records = messages.where(F.col("topic") == topic).select(*DEDUP_COLUMNS)
+    writer = records.writeStream.option("checkpointLocation", target.checkpoint).foreachBatch(write_batch)
+    return finish(with_trigger(writer, available_now, interval).start(), wait)
 
-def start_flight_dedup(messages: DataFrame, target: StreamTarget, **trigger) -> StreamingQuery:
-    return append_files(first_flight_copies(messages), target, **trigger)
+
+def first_flight_copies(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The logged flight records that are no resends; a batch logged twice after a failure counts once."""
+    return _dedup_log(spark, target).where(~F.col("resend")).select(*DEDUP_COLUMNS).dropDuplicates(["partition", "offset"])
 
 
 def dedup_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     target = StreamTarget.under(new_run_dir(spark, "dedup_flight_records"))
     start_flight_dedup(stream(spark, data_dir, "messages"), target)
-    return spark.read.parquet(target.output)
+    return first_flight_copies(spark, target)
 
 
 def console_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,4 +211,4 @@ def start_flight_dedup_from_kafka(
     spark: SparkSession, servers: str, target: StreamTarget, topic: str = "flights", **trigger
 ) -> StreamingQuery:
     """Drop resent flight records from a live Kafka topic (needs Spark's Kafka connector)."""
-    return start_flight_dedup(read_topic_stream(spark, servers, topic), target, **trigger)
+    return start_flight_dedup(read_topic_stream(spark, servers, topic), target, topic, **trigger)

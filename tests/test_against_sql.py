@@ -17,6 +17,9 @@ CASES = [
     (influence.user_influence_sql, users.USER_INFLUENCE_SQL),
     (influence.user_activity_sql, users.USER_ACTIVITY_SQL),
     (social.influence_with_profiles, users.INFLUENCE_WITH_PROFILES_SQL),
+    (social.user_influence_rows, users.USER_INFLUENCE_ROWS_SQL),
+    (social.retweeted_authors_unranked, users.RETWEETED_AUTHORS_UNRANKED_SQL),
+    (social.retweet_language_flow, users.RETWEET_LANGUAGE_FLOW_SQL),
     (social.follower_growth, users.FOLLOWER_GROWTH_SQL),
     (social.top_retweeted_per_day, users.TOP_RETWEETED_PER_DAY_SQL),
     (social.place_counts, places.PLACE_COUNTS_SQL),

@@ -145,3 +145,14 @@ def test_flight_fields_match_plain_json_rules(spark):
         if fields:
             for name, value in fields.items():
                 assert f[name] == value, (payload, name)
+
+
+def test_exactly_one_object_is_accepted(spark):
+    # Payloads made up for the test.
+    good = ['{"callsign":"A"}', '\t {"callsign":"A"} \n', '{"callsign":"B","callsign":"A"}']
+    bad = ['{"callsign":"A"}{"callsign":"B"}', '{"callsign":"A"} junk', '{"callsign":"A"}]', '{"callsign":"A"}}', '[{"callsign":"A"}]',
+           '{"callsign":"A"},{"callsign":"B"}', "{'callsign':'A'}", '{"longitude":NaN}', '"A"', "", '{"callsign":"A"']
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(good + bad)], "i int, value binary")
+    rows = {r.i: r.f for r in with_flight_fields(df).collect()}
+    assert [rows[i].callsign for i in range(len(good))] == ["A"] * len(good)
+    assert {rows[i].reason for i in range(len(good), len(rows))} == {"not_json_object"}

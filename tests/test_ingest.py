@@ -92,3 +92,19 @@ def test_small_results_reach_pandas_and_large_ones_do_not(spark, sf001):
     register_view(load(spark, sf001, "posts"), "posts_for_pandas")
     with pytest.raises(ValueError):
         small_to_pandas(read_table(spark, "posts_for_pandas"), max_rows=10)
+
+
+def test_odd_lines_and_empty_folders(spark, tmp_path):
+    # Documents made up for the test.
+    times = ["2026-03-06T10:00:00Z", "2026-03-06T10:00:00.250Z", "2026-03-06T10:00:00.250001+00:00"]
+    good = [f'\t{{"_id":"{i}","created_at":"{t}"}}' for i, t in enumerate(times)]
+    bad = ['{"_id":"x"}{"_id":"y"}', '{"_id":"x"} junk']
+    folder, none = tmp_path / "in", tmp_path / "none"
+    folder.mkdir(), none.mkdir()
+    (folder / "a.json").write_text("\n".join(good + bad))
+    (none / "a.json").write_text("")
+    out = ingest_posts(spark, str(folder), str(tmp_path / "out"), view=None)
+    assert sorted(r.created_at.microsecond for r in out.table(spark).collect()) == [0, 250000, 250001]
+    assert sorted(r.raw for r in out.quarantine(spark).collect()) == sorted(bad)
+    empty = ingest_posts(spark, str(none), str(tmp_path / "empty"), view=None).table(spark)
+    assert empty.isEmpty() and empty.columns == out.table(spark).columns

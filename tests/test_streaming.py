@@ -126,7 +126,7 @@ def test_resends_dropped_within_ten_minutes(spark, tmp_path):
     target = StreamTarget.under(str(tmp_path / "dedup"))
     message_streams.start_flight_dedup(stream_folder(spark, landing, "messages"), target)
     message_streams.start_flight_dedup(stream_folder(spark, landing, "messages"), target)
-    kept = sorted((r.partition, r.offset) for r in spark.read.parquet(target.output).collect())
+    kept = sorted((r.partition, r.offset) for r in message_streams.first_flight_copies(spark, target).collect())
     assert kept == [(0, 1), (0, 3), (0, 6), (0, 9), (1, 2)]
 
 
@@ -230,7 +230,7 @@ def test_resend_rule_matches_brute_force(spark, tmp_path):
     spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(landing)
     target = StreamTarget.under(str(tmp_path / "dedup"))
     message_streams.start_flight_dedup(stream_folder(spark, landing, "messages"), target)
-    kept = sorted((r.partition, r.offset) for r in spark.read.parquet(target.output).collect())
+    kept = sorted((r.partition, r.offset) for r in message_streams.first_flight_copies(spark, target).collect())
     window = dt.timedelta(minutes=10)
     expected = sorted(
         (p, o) for k, v, _, p, o, ts, _ in rows
@@ -238,3 +238,22 @@ def test_resend_rule_matches_brute_force(spark, tmp_path):
                    for k2, v2, _, p2, o2, ts2, _ in rows)
     )
     assert kept == expected
+
+
+def test_partitions_that_land_late_lose_no_record(spark, sf001, tmp_path):
+    messages = load(spark, sf001, "messages").where("topic = 'flights'")
+    landing, target = str(tmp_path / "log"), StreamTarget.under(str(tmp_path / "dedup"))
+    for row in messages.select("partition").distinct().orderBy("partition").collect():
+        messages.where(messages["partition"] == row[0]).coalesce(1).write.mode("append").parquet(landing)
+        message_streams.start_flight_dedup(stream_folder(spark, landing, "messages"), target)
+    kept = message_streams.first_flight_copies(spark, target).select("partition", "offset")
+    at_once = message_streams.dedup_flight_records(spark, sf001).select("partition", "offset")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, at_once.collect()))
+
+
+def test_topic_without_flight_records_gives_an_empty_table(spark, tmp_path):
+    landing, target = str(tmp_path / "log"), StreamTarget.under(str(tmp_path / "flights"))
+    spark.createDataFrame([(b"k", b"v", "test", 0, 1, dt.datetime(2026, 3, 20), 0)], MESSAGES).write.parquet(landing)
+    message_streams.start_flight_consumer(stream_folder(spark, landing, "messages"), target)
+    table = message_streams.flight_table(spark, target)
+    assert table.columns == message_streams.FLIGHT_TABLE_COLUMNS and table.isEmpty()
