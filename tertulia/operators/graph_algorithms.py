@@ -103,9 +103,10 @@ def star_components(edges: DataFrame) -> DataFrame:
     smallest id.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    stars = edges.where(F.col("src") != F.col("dst")).select(
+    # A round reads the edges several times over, so they are worked out once before the first.
+    stars = _persisted(edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("to")
-    ).distinct()
+    ).distinct())
     before = None
     while True:
         both = stars.union(stars.select("to", "id"))
