@@ -6,6 +6,10 @@ signature values.  Neighbours that share at least the first few values are
 candidates; where many texts are alike, sorting puts those with the longest
 common prefix side by side, so the depth adapts to each region.  Candidates
 are confirmed on their whole shingle sets.
+
+Neighbours alone would miss links in a crowd of half-alike texts.  So wherever
+texts of different groups still share the first few values, their whole sets
+are compared in blocks, and groups with a link between them are joined.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +32,9 @@ SIMILARITY_PERCENT = 75
 TREES = 20
 # Signature values that candidates share at least.  At similarity 0.75 all trees miss a pair once in 50,000 times.
 DEPTH = 3
-# How many of the texts before it in each order a text is compared with.
-NEIGHBOURS = 3
+# Texts, and bytes of their shingle sets, in one block of a crowd; a task compares two blocks.
+BLOCK_ROWS = 2_000
+BLOCK_BYTES = 8 << 20
 
 _SIZE = TREES * DEPTH
 _rng = np.random.default_rng(7)
@@ -97,48 +101,23 @@ def _forest_rows(batches):
 
 
 def _neighbours(batches):
-    """Pairs of nodes at most ``NEIGHBOURS`` apart in one region of a sorted partition, and the partition's border rows.
+    """Pairs of nodes that stand side by side in one region of a sorted partition.
 
-    ``place`` is how far apart a pair is, or where in the partition a border row lies.
+    The first and last row may have their neighbour in another partition, where
+    the crowds are compared later; they are paired with themselves.
     """
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
-        return
-    region, node = table.column("region").to_numpy(), table.column("node").to_numpy()
-    left, right, distance = [], [], []
-    for apart in range(1, NEIGHBOURS + 1):
-        same = np.flatnonzero(region[apart:] == region[:-apart])
-        left.append(node[same])
-        right.append(node[same + apart])
-        distance.append(np.full(len(same), apart))
-    size = len(node)
-    border = np.unique(np.concatenate([np.arange(min(NEIGHBOURS, size)), np.arange(max(size - NEIGHBOURS, 0), size)]))
-    pairs = sum(map(len, left))
-    number = TaskContext.get().partitionId()
-    fill = lambda values: pa.array(np.concatenate([np.zeros(pairs, np.int64), values]))
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate([*left, node[border]])), pa.array(np.concatenate([*right, node[border]])),
-            pa.array(np.concatenate([np.full(pairs, -1), np.full(len(border), number)]).astype(np.int32)),
-            pa.array(np.concatenate([*distance, border])), fill(np.full(len(border), size)), fill(region[border]),
-        ],
-        ["a", "b", "partition", "place", "size", "region"],
-    )
-
-
-def _across_borders(table: pa.Table) -> pa.Table:
-    """The pairs that a border between partitions keeps apart."""
-    table = table.sort_by([("partition", "ascending"), ("place", "ascending")])
-    partition, place, size, region, node = (table.column(n).to_numpy() for n in ("partition", "place", "size", "region", "a"))
-    numbers, first = np.unique(partition, return_index=True)
-    begins = np.cumsum(size[first]) - size[first]
-    order = begins[np.searchsorted(numbers, partition)] + place
-    left, right = [], []
-    for step in range(1, 2 * NEIGHBOURS):
-        near = (order[step:] - order[:-step] <= NEIGHBOURS) & (region[step:] == region[:-step]) & (partition[step:] != partition[:-step])
-        left.append(node[:-step][near])
-        right.append(node[step:][near])
-    return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+    region, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    pairs = lambda a, b: pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["src", "dst"])
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if not len(node):
+            yield pairs(*[batch.column("node").to_numpy()[:1]] * 2)
+        region = np.concatenate([region[-1:], batch.column("region").to_numpy()])
+        node = np.concatenate([node[-1:], batch.column("node").to_numpy()])
+        same = region[1:] == region[:-1]
+        yield pairs(node[:-1][same], node[1:][same])
+    yield pairs(node[-1:], node[-1:])
 
 
 def _confirm(percent: int):
@@ -157,12 +136,67 @@ def _stored(members: bytes) -> np.ndarray:
     return unpack(bytes((8 - _STORED) * (len(members) // _STORED)) + members)
 
 
+def _shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    count = len(sets)
+    owner = np.repeat(np.arange(count), [len(s) for s in sets])
+    _, shingle, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    both = np.zeros((count, count), dtype=np.float32)
+    # Shingles of many sets are counted by matrix products, those of a few sets pair by pair.
+    common = owners > max(count // 32, 1)
+    column = np.cumsum(common) - 1
+    inside = common[shingle]
+    rows, columns = owner[inside], column[shingle[inside]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    for first in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(columns, [first, first + 4096])
+        held = np.zeros((count, 4096), dtype=np.float32)
+        held[rows[a:b], columns[a:b] - first] = 1
+        both += held @ held.T
+    rare = np.flatnonzero(~inside & (owners[shingle] > 1))
+    rare = rare[np.argsort(shingle[rare], kind="stable")]
+    rows, shingle = owner[rare], shingle[rare]
+    for apart in range(1, int(owners[~common].max(initial=1))):
+        same = np.flatnonzero(shingle[apart:] == shingle[:-apart])
+        np.add.at(both, (rows[same], rows[same + apart]), 1)
+        np.add.at(both, (rows[same + apart], rows[same]), 1)
+    return both
+
+
+def _join_groups(percent: int):
+    """Compare the texts of two blocks; each group that has a link is named with the smallest group it leads to."""
+
+    def join(table: pa.Table) -> pa.Table:
+        sizes = table.column("n_shingles").to_numpy()
+        names, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
+        both = _shared_shingles([_stored(m) for m in table.column("members").to_pylist()])
+        a, b = [], []
+        for row in range(len(sizes)):
+            linked = (100 * both[row] >= percent * (sizes[row] + sizes - both[row])) & (group > group[row])
+            b.append(np.unique(group[linked]))
+            a.append(np.full(len(b[-1]), group[row]))
+        a, b = np.concatenate(a), np.concatenate(b)
+        lowest, before = np.arange(len(names)), None
+        while before is None or (lowest != before).any():
+            before = lowest.copy()
+            low = np.minimum(lowest[a], lowest[b])
+            np.minimum.at(lowest, a, low)
+            np.minimum.at(lowest, b, low)
+        moved = np.flatnonzero(lowest != np.arange(len(names)))
+        return pa.table({"src": names[moved], "dst": names[lowest[moved]]})
+
+    return join
+
+
 def group_near_duplicates(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     id_column: str = "doc_id",
     text_column: str = "text",
+    block_rows: int = BLOCK_ROWS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link texts whose shingle sets overlap by ``percent`` of their union, and number the groups.
 
@@ -175,6 +209,9 @@ def group_near_duplicates(
     Null, empty and blank texts have no shingles and stay alone; equal texts
     are linked; rows that repeat an id as well are kept or dropped together; an
     empty table gives an empty result; other columns are ignored.
+
+    ``block_rows`` and ``block_bytes`` bound what a task compares at once and
+    never change the result.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "near_duplicates")
@@ -198,37 +235,50 @@ def group_near_duplicates(
     )
     classes = stored("classes", classes)
 
-    orders = classes.select("node", "signature").mapInArrow(_forest_rows, "region long, rest long, node long")
+    forest = lambda rows: rows.select("node", "signature").mapInArrow(_forest_rows, "region long, rest long, node long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_orders = orders.repartitionByRange(parts, "region", "rest", "node").sortWithinPartitions("region", "rest", "node")
-    near = stored("near", sorted_orders.mapInArrow(
-        _neighbours, "a long, b long, partition int, place long, size long, region long"
-    ))
-    borders = near.where(F.col("partition") >= 0).groupBy(F.lit("borders")).applyInArrow(_across_borders, "a long, b long")
-    pairs = near.where(F.col("partition") < 0).select("a", "b", "place").union(borders.withColumn("place", F.lit(1)))
-    candidates = stored("candidates", pairs.groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).agg(
-        F.min("place").alias("apart")
-    ))
+    orders = forest(classes).repartitionByRange(parts, "region", "rest", "node").sortWithinPartitions("region", "rest", "node")
+    candidates = stored("candidates", orders.mapInArrow(_neighbours, "src long, dst long").distinct())
 
     # One set for each class that has a candidate; the rest of the corpus stays where it is.
     wanted = candidates.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     owners = classes.join(wanted, "node", "left_semi").select(F.col("first_id").alias("id"), "node")
-    sets = stored("sets", written.select("id", node, "n_shingles", "members").join(owners, ["id", "node"], "left_semi").dropDuplicates(["node"]))
+    sets = stored("sets", written.select("id", node, "n_shingles", "signature", "members").join(
+        owners, ["id", "node"], "left_semi"
+    ).dropDuplicates(["node"]))
     side = lambda end, tag: sets.select(
         F.col("node").alias(end), F.col("n_shingles").alias(f"n_{tag}"), F.col("members").alias(f"members_{tag}")
     )
-    confirmed = lambda pairs: pairs.select("src", "dst").join(side("src", "a"), "src").join(side("dst", "b"), "dst").mapInArrow(
-        _confirm(percent), "dst long, src long"
+    pairs = candidates.where(F.col("src") != F.col("dst")).join(side("src", "a"), "src").join(side("dst", "b"), "dst")
+    first = star_components(pairs.mapInArrow(_confirm(percent), "src long, dst long")).select(
+        F.col("id").alias("node"), F.col("component").alias("group")
+    )
+
+    # Regions that hold several groups, and what they overlap with, form a crowd.
+    grouped = lambda rows: rows.join(first, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    regions = grouped(forest(sets).select("region", "node"))
+    mixed = regions.groupBy("region").agg(F.min("node").alias("dst"), F.min("group").alias("low"), F.max("group").alias("high")).where(
+        F.col("low") != F.col("high")
+    )
+    crowds = star_components(regions.join(mixed, "region").select(F.col("node").alias("src"), "dst")).select(
+        F.col("id").alias("node"), F.col("component").alias("crowd")
+    )
+    crowded = grouped(sets.select("node", "n_shingles", "members").join(crowds, "node"))
+    blocks = crowded.groupBy("crowd").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / block_rows), F.ceil(F.sum(F.octet_length("members")) / block_bytes)
+    ).cast("int").alias("blocks"))
+    # Every two blocks of a crowd meet in one task, which also compares the texts inside each.
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
+    meetings = crowded.join(blocks, "crowd").withColumn("other", F.explode(others)).select(
+        "crowd", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "group", "n_shingles", "members"
     )
-    # Next neighbours already join most of a crowd of similar texts.  Of the other candidates only those between
-    # different groups can still change a group, so only they are compared.
-    first = star_components(confirmed(candidates.where(F.col("apart") == 1)))
-    group = lambda end: first.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
-    other = candidates.where(F.col("apart") > 1).join(group("src"), "src", "left").join(group("dst"), "dst", "left").where(
-        F.coalesce("src_group", "src") != F.coalesce("dst_group", "dst")
+    joined = star_components(meetings.groupBy("crowd", "i", "j").applyInArrow(_join_groups(percent), "src long, dst long"))
+    joined = joined.select(F.col("id").alias("group"), "component")
+    # A text that no neighbour was linked to is a group of its own and is known only from the crowds.
+    members = first.union(joined.select("group", "group")).distinct().join(joined, "group", "left").select(
+        "node", F.coalesce("component", "group").alias("component")
     )
-    stars = first.select(F.col("id").alias("dst"), F.col("component").alias("src"))
-    members = star_components(stars.unionByName(confirmed(other))).withColumnRenamed("id", "node")
 
     labelled = classes.select("node", "first_id", "texts").join(members, "node", "left")
     lowest = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("lowest"))

@@ -46,6 +46,23 @@ def test_small_cases(spark):
     assert not group_near_duplicates(docs.limit(0)).collect()
 
 
+def test_crowd_of_texts_at_the_limit(spark):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for key in range(400):  # most pairs are a little less alike than a link needs
+        words = base[:]
+        for place in rng.sample(range(150), rng.randrange(2, 7)):
+            words[place] = f"new{rng.randrange(3)}"
+        texts[key] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = brute_force(texts)
+    assert 1 < len({component for _, component, _ in expected.values()}) < 400
+    for block_rows in (2_000, 90):
+        got = {r.doc_id: tuple(r)[1:] for r in group_near_duplicates(docs, block_rows=block_rows).collect()}
+        assert got == expected
+
+
 def test_whole_table(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(spark, odd).collect()} == brute_force(texts)
