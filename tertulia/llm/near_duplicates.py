@@ -272,7 +272,7 @@ def group_near_duplicates(
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
     meetings = crowded.join(blocks, "crowd").withColumn("other", F.explode(others)).select(
         "crowd", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "group", "n_shingles", "members"
-    )
+    ).repartition("crowd", "i", "j")  # otherwise the rows would stay together by crowd, as the join left them
     joined = star_components(meetings.groupBy("crowd", "i", "j").applyInArrow(_join_groups(percent), "src long, dst long"))
     joined = joined.select(F.col("id").alias("group"), "component")
     # A text that no neighbour was linked to is a group of its own and is known only from the crowds.
