@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.sampling import keep
@@ -76,20 +76,19 @@ GROUP BY hour
 def hourly_profile_full(posts: DataFrame) -> DataFrame:
     """Mean posts per UTC hour over every day from the first to the last post day, all 24 hours.
 
-    Hours are counted with a partial aggregate and the day span with a
-    one-row aggregate; both are tiny, so joining them with the 24 hours is free.
+    One aggregate counts each hour and notes its first and last day, so posts
+    are read once; the window then spans no more than 24 rows.
     """
-    spark = posts.sparkSession
     ts = F.col("created_at")
-    per_hour = posts.select(hour_in_zone(ts).alias("hour")).groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
-    span = posts.agg(
-        (F.datediff(F.max(date_in_zone(ts)), F.min(date_in_zone(ts))) + 1).alias("days")
+    per_hour = posts.select(hour_in_zone(ts).alias("hour"), date_in_zone(ts).alias("day")).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("day").alias("first"), F.max("day").alias("last")
     )
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
+    hours = posts.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    every = Window.partitionBy()
+    days = F.datediff(F.max("last").over(every), F.min("first").over(every)) + 1
     return (
         hours.join(per_hour, "hour", "left")
-        .crossJoin(F.broadcast(span))
-        .select("hour", (F.coalesce(F.col("n"), F.lit(0)) / F.col("days")).alias("tweets"))
+        .select("hour", (F.coalesce(F.col("n"), F.lit(0)) / days).alias("tweets"))
         .orderBy("hour")
     )
 

@@ -28,15 +28,14 @@ WHERE topic = 'flights' AND "partition" = 2 AND "offset" >= 0
 def key_distribution(messages: DataFrame) -> DataFrame:
     """Messages and partitions per (topic, key), with the key's share of its topic.
 
-    A null key is its own group.  Per-key counts and per-topic totals are
-    both partial aggregates, and the totals (one row per topic) are joined
-    back rather than computed with a window that would put a whole topic's
-    keys into one task.
+    A null key is its own group.  Per-key counts and per-topic totals both
+    come from one count per (topic, key, partition), so the log is read once.
+    The totals (one row per topic) are joined back rather than computed with
+    a window that would put a whole topic's keys into one task.
     """
-    per_key = messages.groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").alias("partitions")
-    )
-    totals = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_messages"))
+    cells = messages.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n"))
+    per_key = cells.groupBy("topic", "key").agg(F.sum("n").alias("messages"), F.count("partition").alias("partitions"))
+    totals = cells.groupBy("topic").agg(F.sum("n").alias("topic_messages"))
     return (
         per_key.join(totals, "topic")
         .select("topic", "key", "messages", "partitions", (F.col("messages") / F.col("topic_messages")).alias("share"))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tertulia.functions.capture import capture_seconds
 from tertulia.operators import POST_COLUMNS
-from tertulia.operators.joins import checked_broadcast
+from tertulia.schemas import POSTS
+
+# Parts of a stored post table; one task writes a part, so large tables need more.
+PARTS = 64
+_PLACE = StructType().add("version", "integer").add("part", "integer")
 
 
 def latest_per_post(rows: DataFrame) -> DataFrame:
@@ -22,31 +27,38 @@ def latest_per_post(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the current table: a row is replaced only by a later capture.
-
-    ``current`` is a table this function produced (one row per id).  Only
-    ids present in the batch can change, so rows of other ids pass through
-    an anti-join untouched, with no shuffle when the batch's ids pass the
-    broadcast size checks, and only the touched ids are re-aggregated.  The
-    result depends only on the rows seen, never on how they were split into
-    batches or on their order, and merging the same batch again changes
+    """Merge a batch into current rows: a row is replaced only by a later capture.
+
+    The result depends only on the rows seen, never on how they were split
+    into batches or on their order, and merging the same batch again changes
     nothing.
     """
     incoming = batch.select(*POST_COLUMNS)
-    if current is None:
-        return latest_per_post(incoming)
-    table = current.select(*POST_COLUMNS)
-    ids, _ = checked_broadcast(incoming.select("id").distinct())
-    untouched = table.join(ids, "id", "left_anti").select(*POST_COLUMNS)
-    touched = table.join(ids, "id", "left_semi").select(*POST_COLUMNS)
-    return untouched.unionByName(latest_per_post(touched.unionByName(incoming))).select(*POST_COLUMNS)
-
-
-def upsert(spark: SparkSession, batch: DataFrame, out_dir: str, current_dir: str | None = None) -> DataFrame:
-    """Write the merge of ``batch`` into the table at ``current_dir`` (if any) as a new version at ``out_dir``."""
-    current = spark.read.parquet(current_dir) if current_dir else None
-    merge_batch(current, batch).write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return latest_per_post(incoming if current is None else current.select(*POST_COLUMNS).unionByName(incoming))
+
+
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of every part of the table, with its ``part``; older versions are not read."""
+    rows = spark.read.schema(StructType([*POSTS.fields, *_PLACE.fields])).parquet(table_dir)
+    newest = rows.groupBy("part").agg(F.max("version").alias("version")).collect()
+    return rows.where(F.concat_ws("/", "part", "version").isin([f"{r.part}/{r.version}" for r in newest])).drop("version")
+
+
+def upsert(spark: SparkSession, batch: DataFrame, table_dir: str, version: int, parts: int = PARTS) -> DataFrame:
+    """Merge ``batch`` into the table at ``table_dir`` as its next ``version`` (0 starts a table); returns the table.
+
+    Posts lie in ``parts`` parts by a hash of their id.  Only parts that the
+    batch touches are read and written again; nothing stored is changed or
+    deleted.  ``parts`` must stay the same for a table.
+    """
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    current = None
+    if version:
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        current = _stored(spark, table_dir).where(F.col("part").isin(touched))
+    merged = merge_batch(current, batch).withColumn("part", part)
+    merged.repartition("part").write.partitionBy("part").parquet(f"{table_dir}/version={version}")
+    return _stored(spark, table_dir).select(*POST_COLUMNS)
 
 
 POSTS_LATEST_UPSERT_SQL = """

@@ -3,7 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tertulia.operators.upsert import merge_batch
+from tertulia.operators.upsert import merge_batch, upsert
 from tertulia.sources.catalog import describe_posts_schema, schema_leaves
 from tertulia.sources.json_lines import ingest_posts
 from tertulia.sources.tables import load
@@ -56,6 +56,18 @@ def test_upsert_is_split_and_order_independent(spark, odd):
     assert one_shot.count() == posts.select("id").distinct().count()
 
 
+def test_upsert_rewrites_only_touched_parts(spark, odd, tmp_path):
+    posts = load(spark, odd, "posts")
+    table = str(tmp_path / "posts")
+    upsert(spark, posts, table, 0, parts=8)
+    one = posts.where(F.col("id") == posts.where("id IS NOT NULL").first().id)
+    again = upsert(spark, one, table, 1, parts=8)
+    assert len(list((tmp_path / "posts" / "version=0").glob("part=*"))) > 1
+    assert len(list((tmp_path / "posts" / "version=1").glob("part=*"))) == 1
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, merge_batch(None, posts).collect()))
+    assert upsert(spark, posts.limit(0), str(tmp_path / "empty"), 0).collect() == []
+
+
 def test_describe_posts_schema(spark, sf001):
     rows = describe_posts_schema(spark, sf001).collect()
     assert len(rows) == 20

@@ -71,14 +71,20 @@ def test_broadcast_needs_both_size_checks(spark, sf001):
     assert not checked_broadcast(provinces, max_bytes=10)[1]
 
 
-def test_upsert_passes_untouched_rows_through_a_broadcast_anti_join(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from tertulia.operators.upsert import merge_batch
+def test_stored_posts_are_read_only_in_their_newest_version(spark, sf001, tmp_path):
+    from tertulia.operators.upsert import upsert
     from tertulia.sources.tables import load
 
     posts = load(spark, sf001, "posts")
-    current = merge_batch(None, posts.where(F.col("_id") < "69b"))
-    merged = merge_batch(current, posts.where(F.col("_id") >= "69b"))
-    plan = _plan(merged)
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    upsert(spark, posts, str(tmp_path / "posts"), 0, parts=4)
+    plan = _plan(upsert(spark, posts.limit(1), str(tmp_path / "posts"), 1, parts=4))
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "version" in filters and "part" in filters, plan
+
+
+@pytest.mark.parametrize("job", [feed.key_distribution, social.hourly_profile_full], ids=lambda j: j.__name__)
+def test_reads_its_table_once(spark, sf001, job):
+    report = job(spark, sf001)
+    report.collect()
+    final = _plan(report).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1, final
