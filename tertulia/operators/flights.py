@@ -201,12 +201,12 @@ def flight_messages(records: DataFrame, topic: str = "flights", key: str = "call
 EARTH_RADIUS_KM = 6371.0088
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in kilometres between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
 
 
 def flight_distance_per_day(states: DataFrame) -> DataFrame:
@@ -249,3 +249,55 @@ SELECT icao24, day, count(*) AS positions,
          AS distance_km
 FROM l GROUP BY icao24, day
 """
+
+
+def flight_tracks(states: DataFrame, max_gap: str = "30 minutes", radius_km: float = 6371.0) -> DataFrame:
+    """Separate flights of each aircraft: a position more than ``max_gap`` after the one before starts a new track.
+
+    Positions are first joined into stretches within one aircraft and day, so
+    that no task sorts the whole history of an aircraft.  The few stretches are
+    then joined across days.
+    """
+    order = F.struct("polled_at", "last_contact", "poll_id", "idx")
+    gap = F.expr(f"INTERVAL {max_gap}")
+    located = states.where(
+        F.col("icao24").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    ).select("icao24", "polled_at", F.date_trunc("day", "polled_at").alias("day"), order.alias("o"), "latitude", "longitude")
+    in_day = Window.partitionBy("icao24", "day").orderBy("o")
+    before = lambda name, window: F.lag(name).over(window)
+    leg = lambda lat, lon, window: haversine_km(before(lat[0], window), before(lon[0], window), F.col(lat[1]), F.col(lon[1]), radius_km)
+    steps = located.withColumn("new", F.coalesce(F.col("polled_at") > before("polled_at", in_day) + gap, F.lit(True))).withColumn(
+        "km", F.when(~F.col("new"), leg(("latitude",) * 2, ("longitude",) * 2, in_day)).otherwise(0.0)
+    ).withColumn("stretch", F.sum(F.col("new").cast("int")).over(in_day))
+    place = F.struct("latitude", "longitude")
+    stretches = steps.groupBy("icao24", "day", "stretch").agg(
+        F.min("polled_at").alias("started_at"), F.max("polled_at").alias("ended_at"), F.count(F.lit(1)).alias("positions"),
+        F.sum("km").alias("km"), F.min_by(place, "o").alias("first"), F.max_by(place, "o").alias("last"),
+    ).select("*", "first.*", F.col("last.latitude").alias("end_lat"), F.col("last.longitude").alias("end_lon"))
+    across = Window.partitionBy("icao24").orderBy("day", "stretch")
+    joined = stretches.withColumn("new", F.coalesce(F.col("started_at") > before("ended_at", across) + gap, F.lit(True))).withColumn(
+        "between", F.when(~F.col("new"), leg(("end_lat", "latitude"), ("end_lon", "longitude"), across)).otherwise(0.0)
+    ).withColumn("track", F.sum(F.col("new").cast("int")).over(across))
+    return joined.groupBy("icao24", "track").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("positions").alias("positions"), F.sum(F.col("km") + F.col("between")).alias("distance_km"),
+    ).drop("track")
+
+
+FLIGHT_TRACKS_SQL = f"""
+WITH s AS (
+  SELECT *, lag(polled_at) OVER w AS at0, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0
+  FROM ({FLIGHT_STATES_SQL}) WHERE icao24 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  WINDOW w AS (PARTITION BY icao24 ORDER BY polled_at, last_contact NULLS FIRST, poll_id, idx)),
+t AS (
+  SELECT *, at0 IS NULL OR polled_at > at0 + INTERVAL 30 MINUTE AS new,
+         sum(CASE WHEN at0 IS NULL OR polled_at > at0 + INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER (
+           PARTITION BY icao24 ORDER BY polled_at, last_contact NULLS FIRST, poll_id, idx) AS track
+  FROM s)
+SELECT icao24, min(polled_at) AS started_at, max(polled_at) AS ended_at, count(*) AS positions,
+       sum(CASE WHEN new THEN 0 ELSE 2 * 6371 * asin(sqrt(
+         pow(sin((radians(latitude) - radians(lat0)) / 2), 2)
+         + cos(radians(lat0)) * cos(radians(latitude)) * pow(sin((radians(longitude) - radians(lon0)) / 2), 2))) END)
+         AS distance_km
+FROM t GROUP BY icao24, track
+"""

@@ -42,6 +42,33 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
 
+def reply_quote_edges(links: DataFrame, min_weight: int = 2) -> DataFrame:
+    """Replies and quotes from one user to another, where both together reach ``min_weight``.
+
+    A post that answers and quotes counts once as each; self-loops stay.
+    """
+    end = lambda name, replies, quotes: F.struct(
+        name.alias("dst"), F.lit(replies).cast("long").alias("replies"), F.lit(quotes).cast("long").alias("quotes")
+    )
+    ends = F.array(end(F.col("in_reply_to_screen_name"), 1, 0), end(F.col("quoted_status.user.screen_name"), 0, 1))
+    return (
+        links.select(F.col("screen_name").alias("src"), F.explode(F.filter(ends, lambda e: e["dst"].isNotNull())).alias("e"))
+        .where(F.col("src").isNotNull())
+        .groupBy("src", F.col("e.dst").alias("dst"))
+        .agg(F.sum("e.replies").alias("replies"), F.sum("e.quotes").alias("quotes"))
+        .withColumn("weight", F.col("replies") + F.col("quotes"))
+        .where(F.col("weight") >= min_weight)
+    )
+
+
+REPLY_QUOTE_NETWORK_SQL = """
+SELECT src, dst, CAST(sum(r) AS BIGINT) AS replies, CAST(sum(q) AS BIGINT) AS quotes, CAST(sum(r + q) AS BIGINT) AS weight
+FROM (SELECT screen_name AS src, in_reply_to_screen_name AS dst, 1 AS r, 0 AS q FROM post_links
+      UNION ALL SELECT screen_name, quoted_status."user".screen_name, 0, 1 FROM post_links)
+WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst HAVING count(*) >= 2
+"""
+
+
 def sorted_edges(edges: DataFrame) -> DataFrame:
     return edges.orderBy(F.desc("weight"), "src", "dst")
 

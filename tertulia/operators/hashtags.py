@@ -171,3 +171,26 @@ SELECT hashtag, day, CAST(date_diff('day', min(day) OVER (PARTITION BY hashtag),
        authors
 FROM d
 """
+
+
+def hashtag_representation(counts: DataFrame, sample_counts: DataFrame) -> DataFrame:
+    """Each hashtag's share of all uses beside its share in a sample; above 1 the sample gives it more weight.
+
+    Both inputs are ``hashtag, num``.  Hashtags that the sample lacks have 0
+    there; when it has no hashtags at all, its shares are null.
+    """
+    total = lambda df, name: df.agg(F.sum("num").alias(name))
+    both = counts.select("hashtag", F.col("num").alias("num_all")).join(
+        sample_counts.select("hashtag", F.col("num").alias("num_sample")), "hashtag", "left"
+    )
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
+    return (
+        both.crossJoin(total(counts, "all_uses")).crossJoin(total(sample_counts, "sample_uses"))  # one row each
+        .withColumn("num_sample", F.coalesce("num_sample", F.lit(0)))
+        .withColumn("share_all", share("num_all", "all_uses"))
+        .withColumn("share_sample", share("num_sample", "sample_uses"))
+        .select(
+            "hashtag", "num_all", "num_sample", "share_all", "share_sample",
+            F.try_divide("share_sample", "share_all").alias("representation"),
+        )
+    )

@@ -84,3 +84,8 @@ def flights_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_distance_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft and UTC day, located positions and great-circle kilometres flown."""
     return flights.flight_distance_per_day(_states(spark, data_dir))
+
+
+def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate flights of every aircraft, with start, end and distance flown."""
+    return flights.flight_tracks(_states(spark, data_dir))

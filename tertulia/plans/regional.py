@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tertulia.operators import hashtags, sampling
-from tertulia.operators.hashtags import DELIMITED_TOKENS_SQL
+from tertulia.operators.hashtags import DELIMITED_TOKENS_SQL, HASHTAGS_GEO_SQL
 from tertulia.operators.sampling import REGION_BALANCED_SAMPLE_SQL
 from tertulia.session import new_run_dir
 from tertulia.sources.tables import load
@@ -60,3 +60,21 @@ SELECT hashtag, count(*) AS num
 FROM (SELECT unnest({DELIMITED_TOKENS_SQL}) AS hashtag FROM ({REGION_BALANCED_SAMPLE_SQL}))
 GROUP BY hashtag
 """
+
+
+def hashtag_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags of geotagged posts that regional imbalance inflates or hides, against the balanced sample."""
+    posts, provinces = load(spark, data_dir, "posts"), load(spark, data_dir, "provinces")
+    out = new_run_dir(spark, "representation")
+    hashtags.hashtags_geo(posts).write.parquet(f"{out}/all")
+    hashtags.hashtag_counts(sampling.region_balanced_sample(posts, provinces), "delimited").write.parquet(f"{out}/sample")
+    return hashtags.hashtag_representation(spark.read.parquet(f"{out}/all"), spark.read.parquet(f"{out}/sample"))
+
+
+HASHTAG_REPRESENTATION_SQL = f"""
+WITH a AS ({HASHTAGS_GEO_SQL}), s AS ({HASHTAGS_BALANCED_SQL}),
+n AS (SELECT hashtag, a.num AS num_all, coalesce(s.num, 0) AS num_sample,
+             a.num / (SELECT sum(num) FROM a) AS share_all, coalesce(s.num, 0) / (SELECT sum(num) FROM s) AS share_sample
+      FROM a LEFT JOIN s USING (hashtag))
+SELECT *, share_sample / share_all AS representation FROM n
+"""

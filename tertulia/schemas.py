@@ -45,6 +45,16 @@ POSTS = T.StructType([
     T.StructField("place", PLACE),
 ])
 
+# What a post answers or quotes; one row per replying or quoting post.
+POST_LINKS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("screen_name", T.StringType()),
+    T.StructField("in_reply_to_status_id", T.LongType()),
+    T.StructField("in_reply_to_screen_name", T.StringType()),
+    T.StructField("quoted_status", RETWEETED_STATUS),
+])
+
 # Stored profile snapshots; ``id`` is a screen name.
 USER_INFO = T.StructType([
     T.StructField("id", T.StringType()),
@@ -107,6 +117,7 @@ FLIGHT_RECORD = T.StructType([
 
 TABLES = {
     "posts": POSTS,
+    "post_links": POST_LINKS,
     "user_info": USER_INFO,
     "provinces": PROVINCES,
     "messages": MESSAGES,

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("posts", "user_info", "provinces", "messages", "snapshots")
+TABLES = ("posts", "post_links", "user_info", "provinces", "messages", "snapshots")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

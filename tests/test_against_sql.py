@@ -2,8 +2,8 @@
 
 import pytest
 
-from tertulia.operators import activity, flights, graph, hashtags, messages, places, posts, sampling, upsert, users
-from tertulia.plans import feed, influence, ingest, network, regional, social
+from tertulia.operators import activity, conversations, flights, graph, hashtags, messages, places, posts, sampling, upsert, users
+from tertulia.plans import feed, influence, ingest, network, regional, replies, social
 from tertulia.streaming import flights as flight_streams
 from tertulia.streaming import messages as message_streams
 from tertulia.streaming import posts as post_streams
@@ -52,6 +52,9 @@ CASES = [
     (regional.region_balanced_sample, sampling.REGION_BALANCED_SAMPLE_SQL),
     (regional.region_sample_audit, sampling.REGION_SAMPLE_AUDIT_SQL),
     (regional.hashtags_balanced, regional.HASHTAGS_BALANCED_SQL),
+    (regional.hashtag_representation, regional.HASHTAG_REPRESENTATION_SQL),
+    (replies.conversation_threads, conversations.CONVERSATION_THREADS_SQL),
+    (replies.reply_quote_network, graph.REPLY_QUOTE_NETWORK_SQL),
     (network.retweet_graph, graph.RETWEET_GRAPH_SQL),
     (network.retweet_edges, graph.RETWEET_EDGES_SQL),
     (network.retweet_vertices, graph.RETWEET_VERTICES_SQL),
@@ -81,6 +84,7 @@ CASES = [
     (feed.latest_flight_position, flights.LATEST_FLIGHT_POSITION_SQL),
     (feed.flights_per_poll, flights.FLIGHTS_PER_POLL_SQL),
     (feed.flight_distance_per_day, flights.FLIGHT_DISTANCE_PER_DAY_SQL),
+    (feed.flight_tracks, flights.FLIGHT_TRACKS_SQL),
     (ingest.posts_latest_upsert, upsert.POSTS_LATEST_UPSERT_SQL),
     (post_streams.stream_retweet_counts, users.USER_RETWEETS_SQL),
     (post_streams.stream_hour_day_counts, activity.HOUR_DAY_COUNTS_SQL),
