@@ -37,15 +37,22 @@ SYLLABLES = {
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _TITLE = r"(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.?"
 _NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
+_KEY_WORD = r"""(?i:token|key|secret|password) {0,2}[=:] {0,2}["']?"""
+_RUN = r"""[^\s"'`<>&,;:|(){}\[\]]"""
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": rf"(?<![\p{{N}}.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{N}}]|\.\p{{N}})",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?!\d)"
              r"|(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\p{N}.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)",
-    "secret": r"""(?<=["'])(?<=(?:token|key|secret|password) {0,2}[=:] {0,2}["'])[A-Za-z0-9+/_=-]{12,}(?=["'])""",
     "name": rf"(?<![\p{{L}}-]){_TITLE} {_NAME}(?: {_NAME})?",
 }
+# Without quotes, a credential has a digit and is neither a call nor data of another kind.
+PATTERNS["secret"] = (
+    rf"""{_KEY_WORD}(?:(?<=["'])[A-Za-z0-9+/_=-]{{12,}}(?=["'])|(?={_RUN}*\d)(?!{_RUN}*[(\[])"""
+    rf"""(?!(?:{PATTERNS['email']}|{PATTERNS['address']}|{PATTERNS['phone']})(?![\p{{L}}\p{{N}}]))"""
+    rf"""(?:{_RUN}{{12,}}|(?<=(?i:password) {{0,2}}[=:] {{0,2}}["']?){_RUN}{{6,}})(?<![.!?]))"""
+)
 ANY = "|".join(PATTERNS[kind] for kind in ("email", "secret", "phone", "address", "card", "name"))
 
 
@@ -73,14 +80,16 @@ def _parts(found: Column) -> Column:
         _part(F.concat(F.lit("family "), script(third)), third),
     ))
     digits = F.regexp_replace(found, r"\D", "")
+    before = F.regexp_extract(found, f"^{_KEY_WORD}", 0)
+    secret = F.array(_part(None, before), _part(F.lit("secret"), F.substr(found, F.length(before) + 1)))
     return (
-        F.when(F.contains(found, F.lit("@")), F.array(_part(F.lit("email"), found)))
+        F.when(before != "", secret)
+        .when(F.contains(found, F.lit("@")), F.array(_part(F.lit("email"), found)))
         .when(whole("address"), F.array(_part(F.lit("address"), found)))
         .when(whole("phone"), F.array(_part(F.lit("phone"), found)))
         .when(found.rlike(r"^\d[\d -]+$") & (F.length(digits) < 20),
               F.array(_part(F.when(_is_card(digits), "card"), found)))
-        .when(found.rlike(rf"^{_TITLE} "), name)
-        .otherwise(F.array(_part(F.lit("secret"), found)))
+        .otherwise(name)
     )
 
 
@@ -116,10 +125,13 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(stream, i * 4 + 1) % 256).cast("string"))
     user, top = F.substring_index(value, "@", 1), F.substring_index(value, ".", -1)
     email = F.concat(_reshaped(user, stream), F.lit("@mail"), F.substring(stream, 100, 6), F.lit(".example."), top)
-    secret = F.when(value.rlike("^[0-9a-f]+$"), F.substring(F.repeat(stream, 9), 1, 1000).substr(F.lit(1), F.length(value)))
+    hexadecimal = F.repeat(stream, 9).substr(F.lit(1), F.length(value))
+    secret = F.when(value.rlike("^[0-9a-f]+$"), hexadecimal).when(value.rlike("^[0-9A-F]+$"), F.upper(hexadecimal))
+    # Short credentials may run out of others of their length.
+    secret = F.concat(F.coalesce(secret, _reshaped(value, stream)), F.substring(stream, 1, max(attempt - 9, 0)))
     result = (
         F.when(kind == "email", email).when(kind == "phone", digits).when(kind == "card", card)
-        .when(kind == "address", F.array_join(octets, ".")).when(kind == "secret", F.coalesce(secret, _reshaped(value, stream)))
+        .when(kind == "address", F.array_join(octets, ".")).when(kind == "secret", secret)
     )
     pick = lambda names, at: F.get(F.array(*map(F.lit, names)), _number(stream, at) % len(names))
     # Later attempts make longer names, so there are always more names than people.

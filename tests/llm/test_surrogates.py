@@ -43,6 +43,21 @@ def test_small_cases(spark):
     assert not replace_personal_data(docs.limit(0), "k").collect()
 
 
+def changed(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(replace_personal_data(docs, "k").collect())]
+
+
+def test_credentials_in_capitals_or_without_quotes(spark):
+    # These credentials are made up for the test.
+    same = ["key: understanding this", "key = itemgetter2long(1)"]
+    capitals, plain, short, *rest = changed(spark, 'TOKEN = "9233A8EC00112233AABB"', "password: made2up3secret.", "Password=madeup7", *same)
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{20}"', capitals) and "9233A8EC" not in capitals
+    assert re.fullmatch(r"password: \w{14}\.", plain) and "made2up3" not in plain
+    assert re.fullmatch(r"Password=\w{7}", short) and "madeup7" not in short
+    assert rest == same
+
+
 def test_many_values_stay_distinct(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('Mr Family', translate(cast(id AS string), '0123456789', 'abcdefghij'), ' 10.0.', id div 250, '.', id % 250) AS text")
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
