@@ -58,6 +58,12 @@ def test_credentials_in_capitals_or_without_quotes(spark):
     assert rest == same
 
 
+def test_phone_beside_an_address(spark):
+    (text,) = changed(spark, "+1 (826) 555-4081 190.137.223.204 or +1 (826) 555-4081")
+    first, address, second = re.fullmatch(r"(\+1 [\d() -]{14}) (\d+\.\d+\.\d+\.\d+) or (.*)", text).groups()
+    assert first == second != "+1 (826) 555-4081" and address != "190.137.223.204"
+
+
 def test_many_values_stay_distinct(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('Mr Family', translate(cast(id AS string), '0123456789', 'abcdefghij'), ' 10.0.', id div 250, '.', id % 250) AS text")
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
