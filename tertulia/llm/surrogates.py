@@ -36,6 +36,8 @@ SYLLABLES = {
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _ADDRESS = rf"(?<![\p{{N}}.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{N}}]|\.\p{{N}})"
+# What may stand between two digits of an international number; a network address after it is not part of it.
+_GAP = rf"(?:(?:[ \u00a0./-]?\(|\)[ \u00a0./-]?|[ \u00a0./-])(?!{_ADDRESS}))?"
 _TITLE = r"(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.?"
 _NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
 _KEY_WORD = r"""(?i:token|key|secret|password) {0,2}[=:] {0,2}["']?"""
@@ -43,7 +45,7 @@ _RUN = r"""[^\s"'`<>&,;:|(){}\[\]]"""
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": _ADDRESS,
-    "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-](?!" + _ADDRESS + r")\d{2,4}){1,4}(?!\d)"
+    "phone": rf"(?<![\p{{L}}\p{{N}}+])\+(?:1(?:{_GAP}\d){{10}}|\d(?:{_GAP}\d){{7,14}})(?!\d)"
              r"|(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\p{N}.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)",
     "name": rf"(?<![\p{{L}}-]){_TITLE} {_NAME}(?: {_NAME})?",

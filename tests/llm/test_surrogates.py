@@ -64,6 +64,13 @@ def test_phone_beside_an_address(spark):
     assert first == second != "+1 (826) 555-4081" and address != "190.137.223.204"
 
 
+def test_forms_of_international_numbers(spark):
+    numbers = ["+14155550123", "+1 4155550123", "+1 (415) 555-0123", "+49 170 1234567", "+33 6 12 34 56 78", "+44 (0)20 7946 0958"]
+    new = changed(spark, *(f"Call {n}, please" for n in numbers))
+    assert all(re.sub(r"\d", "0", b) == re.sub(r"\d", "0", f"Call {a}, please") and a not in b for a, b in zip(numbers, new))
+    assert len({re.sub(r"\D", "", text) for text in new[:3]}) == 1
+
+
 def test_many_values_stay_distinct(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('Mr Family', translate(cast(id AS string), '0123456789', 'abcdefghij'), ' 10.0.', id div 250, '.', id % 250) AS text")
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
