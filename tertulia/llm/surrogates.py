@@ -39,7 +39,8 @@ _ADDRESS = rf"(?<![\p{{N}}.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{N}}]|\.\p{{N}})"
 # What may stand between two digits of an international number; a network address after it is not part of it.
 _GAP = rf"(?:(?:[ \u00a0./-]?\(|\)[ \u00a0./-]?|[ \u00a0./-])(?!{_ADDRESS}))?"
 _TITLE = r"(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.?"
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
+# A possessive ending is not part of a name.
+_NAME = r"\p{Lu}(?=['’-]?\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,9}"
 _KEY_WORD = r"""(?i:token|key|secret|password) {0,2}[=:] {0,2}["']?"""
 _RUN = r"""[^\s"'`<>&,;:|(){}\[\]]"""
 PATTERNS = {
@@ -96,6 +97,24 @@ def _parts(found: Column) -> Column:
     )
 
 
+def _with_mentions(parts: Column) -> Column:
+    """Parts of a text in which the names found after a title are parts wherever else they stand as whole words."""
+    names = F.filter(parts, lambda part: part["kind"].rlike("latin|cyrillic"))
+    # In falling order a longer name comes before one that it begins with.
+    words = F.sort_array(F.array_distinct(F.transform(names, lambda part: part["value"])), asc=False)
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    kind = lambda word: F.get(F.filter(names, lambda part: part["value"] == word), F.lit(0))["kind"]
+
+    def split(part: Column) -> Column:
+        mentions = F.regexp_extract_all(part["value"], pattern, F.lit(0))
+        return F.flatten(F.transform(F.split(part["value"], pattern, -1), lambda gap, i: F.when(
+            i < F.size(mentions), F.array(_part(None, gap), _part(kind(F.get(mentions, i)), F.get(mentions, i)))
+        ).otherwise(F.array(_part(None, gap)))))
+
+    found = F.flatten(F.transform(parts, lambda part: F.when(part["kind"].isNull(), split(part)).otherwise(F.array(part))))
+    return F.when(F.size(names) > 0, found).otherwise(parts)
+
+
 def _same(kind: Column, value: Column) -> Column:
     """What mentions of one thing have in common: digits of a number, letters without case."""
     return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "secret", value).otherwise(F.lower(value))
@@ -209,7 +228,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     around = F.transform("gaps", lambda gap, i: F.concat(
         F.array(_part(None, gap)), F.coalesce(F.get(F.transform("matches", _parts), i), F.array().cast("array<struct<kind:string,value:string>>"))
     ))
-    rows.select(F.monotonically_increasing_id().alias("row"), "doc", F.flatten(around).alias("parts")).write.parquet(f"{folder}/rows")
+    rows = rows.select("doc", F.flatten(around).alias("parts"))
+    rows.select(F.monotonically_increasing_id().alias("row"), "doc", _with_mentions(F.col("parts")).alias("parts")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
     parts = rows.select("row", F.posexplode("parts").alias("at", "part")).select("row", "at", "part.*").where(F.col("kind").isNotNull())

@@ -71,6 +71,13 @@ def test_forms_of_international_numbers(spark):
     assert len({re.sub(r"\D", "", text) for text in new[:3]}) == 1
 
 
+def test_later_mentions_of_a_name(spark):
+    text, other = changed(spark, "Mr John Smith came. Smith left. John's hat, Smithson. Mrs Smith's dog", "A smith, Smith")
+    given, family = re.match(r"Mr (\w+) (\w+) came", text).groups()
+    assert text == f"Mr {given} {family} came. {family} left. {given}'s hat, Smithson. Mrs {family}'s dog"
+    assert family != "Smith" and other == "A smith, Smith"
+
+
 def test_many_values_stay_distinct(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('Mr Family', translate(cast(id AS string), '0123456789', 'abcdefghij'), ' 10.0.', id div 250, '.', id % 250) AS text")
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
