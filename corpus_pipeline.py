@@ -23,9 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate group; those without an id come last."""
+    # A hash of the text, above all usual ids, tells documents without an id apart.
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("key", F.coalesce("doc_id", stand_in))
+    kept = group_near_duplicates(keyed, id_column="key").where("kept").select("key")
+    return keyed.join(kept, "key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

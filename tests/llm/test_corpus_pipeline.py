@@ -22,3 +22,11 @@ def test_run_packs_what_is_left(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     sizes = packed.groupBy("sequence_id").sum("length").collect()
     assert sizes and max(r[1] for r in sizes) <= 2048
+
+
+def test_documents_without_an_id_stay_unless_they_repeat_another(spark, sf001):
+    texts = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc"]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert {tuple(r) for r in kept} == {rows[0], *rows[2:]} and len(kept) == 4
