@@ -30,7 +30,7 @@ MIN_WORDS = 20
 DRAWN_PERCENT = 10
 SEED = 2024
 # Keys tried in each turn of the quickselect.
-PIVOTS = 16
+PIVOTS = 64
 
 # Words are runs of 0-9, a-z (A-Z are lower-cased) and everything beyond ASCII.
 _LETTERS = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=False)
@@ -157,34 +157,39 @@ def gumbel_noise(id_column: str, seed: int) -> Column:
 
 
 def kth_key(keys: DataFrame, k: int, pivots: int = PIVOTS) -> Row:
-    """The ``k``-th smallest value of the column ``key``, counted from 1, repeats included.
+    """The ``k``-th smallest value of the column ``key``, a struct, counted from 1, repeats included.
 
     Each turn takes random keys of the remaining range as pivots, counts exactly
-    how many keys lie below and at each, and goes on between the two pivots
+    how many keys lie at and between them, and goes on between the two pivots
     around the ``k``-th.  The range shrinks about ``pivots``-fold a turn, and
     nothing but pivots and counts reaches the driver.
     """
-    kind = keys.schema["key"].dataType
     rest = keys.select("key")
     for turn in count():
-        tried = [r["key"] for r in rest.orderBy(F.xxhash64(F.lit(turn), "key")).limit(pivots).select("key").collect()]
-        value = lambda pivot: F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(pivot, kind)))
-        tried = list(dict.fromkeys(tried))
-        sizes = rest.agg(
-            *(F.count_if(F.col("key") < value(p)).alias(f"below{i}") for i, p in enumerate(tried)),
-            *(F.count_if(F.col("key") == value(p)).alias(f"at{i}") for i, p in enumerate(tried)),
-        ).first()
-        ordered = sorted((sizes[f"below{i}"], sizes[f"at{i}"], i) for i in range(len(tried)))
-        passed = 0
-        for below, at, i in ordered:
-            if below >= k:
-                rest = rest.where(F.col("key") < value(tried[i]))
+        tried = rest.orderBy(F.xxhash64(F.lit(turn), "key")).limit(pivots).distinct().orderBy("key").collect()
+        values = F.array(*(key_value(keys, r["key"]) for r in tried))
+        place = F.size(F.filter(values, lambda pivot: pivot < F.col("key")))
+        sizes = {
+            (r["place"], r["hit"]): r["n"]
+            for r in rest.groupBy(place.alias("place"), F.array_contains(values, F.col("key")).alias("hit")).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        for i in range(len(tried) + 1):
+            between = sizes.get((i, False), 0)
+            if k <= between:
                 break
-            if below + at >= k:
-                return tried[i]
-            passed, last = below + at, tried[i]
-        if passed:
-            rest, k = rest.where(F.col("key") > value(last)), k - passed
+            k -= between
+            if k <= sizes[i, True]:
+                return tried[i]["key"]
+            k -= sizes[i, True]
+        if i:
+            rest = rest.where(F.col("key") > key_value(keys, tried[i - 1]["key"]))
+        if i < len(tried):
+            rest = rest.where(F.col("key") < key_value(keys, tried[i]["key"]))
+
+
+def key_value(keys: DataFrame, key: Row) -> Column:
+    """A collected key as a constant of the same type."""
+    return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(key, keys.schema["key"].dataType)))
 
 
 def resample(
@@ -225,7 +230,7 @@ def resample(
     if not k:
         return scored.select(*columns, F.lit(None).cast("long").alias("rank"))
     last = kth_key(scored.where(fit), k)
-    drawn = fit & (F.col("key") <= F.struct(F.lit(last["score"]).alias("score"), F.lit(last["id"]).cast(scored.schema["id"].dataType).alias("id")))
+    drawn = fit & (F.col("key") <= key_value(scored, last))
     winners = _ranked(scored.where(drawn), f"{folder}/winners")
     rank = F.when(F.col("rank") <= k, F.col("rank"))
     return winners.select(*columns, rank.alias("rank")).union(
