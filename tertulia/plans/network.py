@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tertulia.operators import graph, graph_algorithms, sampling
+from tertulia.operators import communities, graph, graph_algorithms, neighbourhoods, sampling
 from tertulia.operators.graph import RETWEET_EDGES_SQL, RETWEET_VERTICES_SQL
 from tertulia.session import new_run_dir
 from tertulia.sources.tables import load
@@ -150,6 +150,29 @@ def hops_to_top_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_algorithms.hops_to(edges, hub)
 
 
+def retweet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The camps of the retweet network: groups who retweet each other far more than outsiders."""
+    edges = _stored_edges(spark, data_dir, "communities")
+    return communities.communities(graph.graph_vertices(edges), edges)
+
+
+def retweet_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every vertex."""
+    edges = _stored_edges(spark, data_dir, "triangles")
+    return neighbourhoods.triangles(graph.graph_vertices(edges), edges)
+
+
+def retweet_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits among users who are all well connected."""
+    edges = _stored_edges(spark, data_dir, "cores")
+    return neighbourhoods.core_numbers(graph.graph_vertices(edges), edges)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of authors whom the same users retweet."""
+    return neighbourhoods.audience_overlap(load(spark, data_dir, "posts"))
+
+
 # Breadth-first search from the hub over reversed edges, one frontier per step.
 HOPS_TO_TOP_AUTHOR_SQL = f"""
 WITH RECURSIVE e AS ({RETWEET_EDGES_SQL}),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tertulia.operators import activity, conversations, flights, graph, hashtags, messages, places, posts, sampling, upsert, users
+from tertulia.operators import activity, conversations, flights, graph, hashtags, messages, neighbourhoods, places, posts, sampling, upsert, users
 from tertulia.plans import feed, influence, ingest, network, regional, replies, social
 from tertulia.streaming import flights as flight_streams
 from tertulia.streaming import messages as message_streams
@@ -70,6 +70,8 @@ CASES = [
     (network.reciprocal_retweets, graph.RECIPROCAL_RETWEETS_SQL),
     (network.hops_to_top_author, network.HOPS_TO_TOP_AUTHOR_SQL),
     (network.retweet_components, network.RETWEET_COMPONENTS_SQL),
+    (network.audience_overlap, neighbourhoods.AUDIENCE_OVERLAP_SQL),
+    (network.retweet_triangles, neighbourhoods.RETWEET_TRIANGLES_SQL),
     (feed.topic_replay, messages.TOPIC_REPLAY_SQL),
     (feed.key_distribution, messages.KEY_DISTRIBUTION_SQL),
     (feed.topic_partition_stats, messages.TOPIC_PARTITION_STATS_SQL),
