@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tertulia.sources.tables import load
 
 SAMPLES = 64
-# Samples that share some of a term's random numbers; each still has the right collision rate.
+# Samples that one row of a term works out.
 GROUP_SAMPLES = 8
 # Neighbouring documents that are looked at together, on average, and the most such blocks there are.
 BLOCK_DOCUMENTS = 500
@@ -40,33 +40,22 @@ def _with_terms(texts: DataFrame) -> DataFrame:
     ))).drop("hashes", "starts")
 
 
-def _uniform(*seeds: Column) -> Column:
-    """A number between 0 and 1 that the seeds fix."""
-    return (F.shiftrightunsigned(F.xxhash64(*seeds), 12).cast("double") + 0.5) / F.lit(float(1 << 52))
-
-
-def _with_draws(rows: DataFrame) -> DataFrame:
-    """Add the random numbers that the places of one ``group`` share for a term.
-
-    ``c`` is gamma-distributed with shape 2; ``head`` is exponential and only
-    needed for weights above 1.
-    """
-    u, w, x = (_uniform(F.col("term"), F.col("group"), F.lit(-i)) for i in (1, 2, 3))
-    return rows.withColumns({"c": -F.log(w * x), "head": F.when(F.col("times") > 1, -F.log(u))})
-
-
 def _rank(place: int) -> Column:
     """The rank of a weighted term in one place of its group; the lowest rank of a text is its sample.
 
-    With ``v`` uniform, ``r = head - ln v`` is gamma-distributed, the weight's
-    logarithm falls into step ``t = floor((ln times + head) / r)``, and the rank is
-    ``c * v * exp(-r * t)``.  It depends on the weight through ``t`` alone.  The
-    step is 0 just when ``v * times`` is below 1, which spares most logarithms.
+    With ``u, v, w, x`` uniform, ``c = -ln(w * x)`` and ``r = -ln(u * v)`` are
+    gamma-distributed, the weight's logarithm falls into step
+    ``t = floor((ln times - ln u) / r)``, and the rank is ``c * v * exp(-r * t)``.
+    It depends on the weight through ``t`` alone.  The step is 0 just when
+    ``v * times`` is below 1, which spares most logarithms.
     """
-    v = _uniform(F.col("term"), F.col("group"), F.lit(place))
-    r = F.col("head") - F.log(v)
-    step = F.floor((F.log("times") + F.col("head")) / r)
-    return F.col("c") * v * F.when(v * F.col("times") < 1, 1.0).otherwise(F.exp(-r * step))
+    draw = lambda i: F.xxhash64("term", "group", F.lit(4 * place + i))
+    bits, span = draw(0), F.lit(float(1 << 32))
+    w = (F.shiftrightunsigned(bits, 32).cast("double") + 0.5) / span
+    x = (bits.bitwiseAND(F.lit((1 << 32) - 1)).cast("double") + 0.5) / span
+    u, v = ((F.shiftrightunsigned(draw(i), 12).cast("double") + 0.5) / F.lit(float(1 << 52)) for i in (1, 2))
+    step = F.floor((F.log("times") - F.log(u)) / -F.log(u * v))
+    return -F.log(w * x) * v * F.when(v * F.col("times") < 1, 1.0).otherwise(F.exp(F.log(u * v) * step))
 
 
 def with_fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -79,7 +68,7 @@ def with_fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES)
     rows = rows.select(*keys, "t.term", "t.times", F.explode(groups).alias("group"))
     ranks = [F.min(_rank(i)).alias(f"rank{i}") for i in range(GROUP_SAMPLES)]
     digits = [F.xxhash64(f"rank{i}").bitwiseAND(F.lit(16**_HEX_DIGITS - 1)).cast("int") for i in range(GROUP_SAMPLES)]
-    grouped = _with_draws(rows).groupBy(*keys, "group").agg(*ranks).select(*keys, F.struct("group", F.array(*digits).alias("part")).alias("part"))
+    grouped = rows.groupBy(*keys, "group").agg(*ranks).select(*keys, F.struct("group", F.array(*digits).alias("part")).alias("part"))
     parts = grouped.groupBy(*keys).agg(F.sort_array(F.collect_list("part")).alias("parts"))
     return parts.select(*keys, F.flatten("parts.part").alias("samples"))
 
