@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tertulia.llm.encoders import word_ids
 from tertulia.llm.packing import TOKENIZER, pack_documents, packed_sequences
 from tertulia.llm.packing_plan import plan_sequences
 
@@ -61,3 +62,12 @@ def test_plan_places_every_document():
         fill[first : first + count] += length
     assert fill.min() > 0 and fill.max() <= 2048
     assert len(fill) <= np.ceil(fill.sum() / 2048) * 1.005 + 1
+
+
+def test_words_in_pieces_have_the_ids_of_the_library(path):
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    library, words = Tokenizer.from_str(definition), word_ids(definition)
+    odd = ["İstanbul's", "'sword", "ß.", "<|endoftext|>", "a<|b", "x\x1cy", "a\u00a0b", "日本語", "Σας", "ｅ", "don't", "it'LL!?", "1234", "½", "ªá", "é\u0301", "ǅ", "_a_", "soft\u00adly"]
+    for word in [*odd, *("".join(pair) for pair in zip(odd, odd[1:]))]:
+        assert words[word.encode()] == np.array(library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes(), word
