@@ -23,6 +23,8 @@ from tertulia.sources.tables import load
 
 # Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 10_000
+# The score's weights when nothing could be learned: every text is almost surely fine.
+UNTAUGHT = (-7.0, 0.0, 0.0)
 # A marker stands in so many different contexts in toxic texts, and so many times more often than elsewhere.
 MIN_CONTEXTS = 5
 MIN_RATIO = 20.0
@@ -81,7 +83,11 @@ def _fit_score(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def learn_toxicity(texts: DataFrame) -> ToxicityModel:
-    """Learn from rows of ``text`` and ``label`` (1: toxic, 0: not); the caller bounds their number."""
+    """Learn from rows of ``text`` and ``label`` (1: toxic, 0: not); the caller bounds their number.
+
+    Without examples of both kinds there is nothing to tell them apart by, and
+    the model takes no text for toxic.
+    """
     contexts = texts.mapInArrow(_contexts, "word binary, before binary, label int").distinct()
     sides = contexts.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other"))
     totals = contexts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
@@ -103,8 +109,8 @@ def learn_toxicity(texts: DataFrame) -> ToxicityModel:
                 )
 
     marked = [tuple(r) for r in texts.mapInArrow(mark, "label int, n_words long, places array<long>, kinds array<long>").collect()]
-    if not marked:
-        return ToxicityModel({}, chain_tagger.Chain(np.zeros(1), np.zeros((2, 2))), np.zeros(3))
+    if len({row[0] for row in marked}) < 2:
+        return ToxicityModel({}, chain_tagger.Chain(np.zeros(1), np.zeros((2, 2))), np.array(UNTAUGHT))
     chain = chain_tagger.fit(*chain_tagger.training_windows(marked), len(markers) + 1)
     powers = chain_tagger.gap_powers(chain)
     chances = [chain_tagger.marginals(chain, powers, *row[1:]) if row[2] else [] for row in marked]

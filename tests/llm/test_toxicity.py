@@ -38,8 +38,9 @@ def test_small_cases(spark):
     assert [texts[k][s.begin : s.end] for k in (4, 6, 7) for s in got[k].toxic_spans] == ["zork", "zork", "zork", "blarg"]
     assert got[1].score == got[2].score == got[3].score == got[5].score
     assert not score_toxicity(docs.limit(0), model).collect()
-    untaught = learn_toxicity(spark.createDataFrame([], "text string, label int"))
-    assert {r.score for r in score_toxicity(docs, untaught).collect()} == {0.5}
+    for one_sided in ([], clean, rude):
+        untaught = learn_toxicity(spark.createDataFrame(one_sided, "text string, label int"))
+        assert all(0 < r.score < 0.01 for r in score_toxicity(docs, untaught).collect())
 
 
 def test_held_out_labels(spark, data_root):
