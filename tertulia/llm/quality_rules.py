@@ -50,7 +50,10 @@ def _features() -> Column:
 
 
 def bucket_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
-    """Log ratio of trusted to raw share for every bucket, each count raised by one."""
+    """Log ratio of trusted to raw share for every bucket, each count raised by one.
+
+    Without trusted words all weights are 0, so that only the plain rules decide.
+    """
     trusted = F.broadcast(trusted_ids.select("id").distinct().withColumn("trusted", F.lit(1)))
     counts = (
         _with_word_hashes(docs.join(trusted, "id", "left"))
@@ -63,6 +66,8 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     for row in counts:
         raw[row["bucket"]] += row["raw"]
         target[row["bucket"]] += row["trusted"]
+    if sum(target) == BUCKETS:
+        return [0.0] * BUCKETS
     shift = math.log(sum(raw)) - math.log(sum(target))
     return [round(math.log(t) - math.log(r) + shift, 4) for t, r in zip(target, raw)]
 

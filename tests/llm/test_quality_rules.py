@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tertulia.llm.quality_rules import BUCKETS, apply_quality_rules, quality_verdicts
+from tertulia.llm.quality_rules import BUCKETS, apply_quality_rules, bucket_weights, quality_verdicts
 
 
 def counts(text):
@@ -46,3 +46,9 @@ def test_whole_table(spark, odd):
     bad = [r.kept for r in rows if labels.get(r.doc_id) == 0]
     assert sum(good) >= 0.98 * len(good)
     assert sum(bad) <= 0.1 * len(bad)
+
+
+def test_plain_rules_decide_without_trusted_text(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * j}" for j in range(30))) for i in range(1, 9)], "id long, text string")
+    weights = bucket_weights(docs, docs.select("id").limit(0))
+    assert all(r.kept for r in apply_quality_rules(docs, weights, id_column="id").collect())
