@@ -17,13 +17,21 @@ from tertulia.sources.tables import load
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, as the labels of this corpus teach."""
+    """Drop documents that are more likely toxic than not, as the labels of this corpus teach.
+
+    Labels of one kind only, or none, teach nothing, and all documents stay.
+    """
     model = learn_toxicity(labelled_texts(docs, load(spark, data_dir, "labels")))
     return score_toxicity(docs, model).where(F.col("score") < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; those without an id come last."""
+    """Keep the document with the smallest id of each near-duplicate group; those without an id come last.
+
+    Texts without words are no duplicates of each other and all stay.
+    """
+    nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    docs = docs.where(~nameless).unionByName(docs.where(nameless).dropDuplicates(["text"]))
     # A hash of the text, above all usual ids, tells documents without an id apart.
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))
     keyed = docs.withColumn("key", F.coalesce("doc_id", stand_in))
