@@ -26,7 +26,13 @@ def test_run_packs_what_is_left(spark, odd):
 
 def test_documents_without_an_id_stay_unless_they_repeat_another(spark, sf001):
     texts = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc"]
-    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, None), (None, None), (None, "")]
+    docs = spark.createDataFrame([*rows, (None, texts[2]), (None, texts[2])], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
-    assert {tuple(r) for r in kept} == {rows[0], *rows[2:]} and len(kept) == 4
+    assert {tuple(r) for r in kept} == {rows[0], *rows[2:]} and len(kept) == 6
+
+
+def test_no_labels_drop_no_document(spark, data_root, tmp_path):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/labels.parquet").limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
