@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tertulia.operators import flights, messages
+from tertulia.operators import flights, messages, positions
 from tertulia.sources.tables import load
+from tertulia.streaming.messages import FLIGHT_CONSUME_SQL, flight_consume
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,25 @@ def flight_distance_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate flights of every aircraft, with start, end and distance flown."""
     return flights.flight_tracks(_states(spark, data_dir))
+
+
+def aircraft_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of aircraft within 10 km of each other in the same poll."""
+    return positions.aircraft_encounters(_states(spark, data_dir))
+
+
+def messages_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every consumed flight message beside the last position the polls had for its callsign."""
+    return positions.messages_with_position(flight_consume(spark, data_dir), _states(spark, data_dir))
+
+
+MESSAGES_WITH_POSITION_SQL = f"""
+WITH s AS (SELECT *, trim(callsign, ' ') AS name FROM ({flights.FLIGHT_STATES_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+m AS (SELECT "partition", "offset", "timestamp", callsign, nullif(trim(callsign, ' '), '') AS name FROM ({FLIGHT_CONSUME_SQL})),
+r AS (
+  SELECT m.*, s.polled_at, s.icao24, s.longitude, s.latitude,
+         row_number() OVER (PARTITION BY m."partition", m."offset"
+                            ORDER BY s.polled_at DESC NULLS LAST, s.last_contact DESC NULLS LAST, s.poll_id DESC, s.idx DESC) AS n
+  FROM m LEFT JOIN s ON s.name = m.name AND s.polled_at <= m."timestamp")
+SELECT "partition", "offset", "timestamp", callsign, polled_at, icao24, longitude, latitude FROM r WHERE n = 1
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tertulia.operators import activity, conversations, flights, graph, hashtags, messages, neighbourhoods, places, posts, sampling, upsert, users
+from tertulia.operators import activity, conversations, flights, graph, hashtags, messages, neighbourhoods, places, positions, posts, sampling, upsert, users
 from tertulia.plans import feed, influence, ingest, network, regional, replies, social
 from tertulia.streaming import flights as flight_streams
 from tertulia.streaming import messages as message_streams
@@ -87,6 +87,8 @@ CASES = [
     (feed.flights_per_poll, flights.FLIGHTS_PER_POLL_SQL),
     (feed.flight_distance_per_day, flights.FLIGHT_DISTANCE_PER_DAY_SQL),
     (feed.flight_tracks, flights.FLIGHT_TRACKS_SQL),
+    (feed.aircraft_encounters, positions.AIRCRAFT_ENCOUNTERS_SQL),
+    (feed.messages_with_position, feed.MESSAGES_WITH_POSITION_SQL),
     (ingest.posts_latest_upsert, upsert.POSTS_LATEST_UPSERT_SQL),
     (post_streams.stream_retweet_counts, users.USER_RETWEETS_SQL),
     (post_streams.stream_hour_day_counts, activity.HOUR_DAY_COUNTS_SQL),
