@@ -206,7 +206,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
+    # Rounding can push the value for opposite points just above 1; a missing coordinate still gives null.
+    return F.lit(2 * radius_km) * F.asin(F.when(a > 1, 1.0).otherwise(F.sqrt(a)))
 
 
 def flight_distance_per_day(states: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def upsert(spark: SparkSession, batch: DataFrame, table_dir: str, version: int,
         touched = [r[0] for r in batch.select(part).distinct().collect()]
         current = _stored(spark, table_dir).where(F.col("part").isin(touched))
     merged = merge_batch(current, batch).withColumn("part", part)
-    merged.repartition("part").write.partitionBy("part").parquet(f"{table_dir}/version={version}")
+    # Spark splits a large part over several tasks, each writing files of its own.
+    merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table_dir}/version={version}")
     return _stored(spark, table_dir).select(*POST_COLUMNS)
 
 
