@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tertulia.session import ensure_checkpoint_dir
@@ -72,3 +72,43 @@ SELECT root_id, count(*) AS replies, count(DISTINCT screen_name) AS participants
        root_id IN (SELECT id FROM posts) AS root_captured
 FROM traced GROUP BY root_id
 """
+
+
+def reply_responsiveness(links: DataFrame) -> DataFrame:
+    """Per user who was written to: replies received from others, how many were answered, and the median wait.
+
+    A reply counts as answered once, from the user's earliest answer to it; an
+    answer dated before the reply gives a negative wait.  The median is exact:
+    equal waits are counted first, and a user's counts are sorted, not gathered.
+    """
+    me, other = F.col("in_reply_to_screen_name"), F.col("screen_name")
+    received = links.where(me != other).select("id", me.alias("user"), F.unix_micros("created_at").alias("at"))
+    answers = links.where(F.col("in_reply_to_status_id").isNotNull()).groupBy(
+        F.col("in_reply_to_status_id").alias("id"), other.alias("user")
+    ).agg(F.min(F.unix_micros("created_at")).alias("answered_at"))
+    waits = received.join(answers, ["id", "user"], "left").groupBy("user", (F.col("answered_at") - F.col("at")).alias("wait")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    upto = Window.partitionBy("user").orderBy(F.col("wait").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = Window.partitionBy("user")
+    answered = F.when(F.col("wait").isNotNull(), F.col("n"))
+    ranked = waits.withColumn("last", F.sum("n").over(upto)).withColumn("answered", F.coalesce(F.sum(answered).over(every), F.lit(0)))
+    # The middle answers are number (answered + 1) div 2 and answered div 2 + 1, the same one when the number is odd.
+    holds = lambda rank: (F.col("last") >= rank) & (F.col("last") - F.col("n") < rank) & F.col("wait").isNotNull()
+    middle = lambda rank: F.max(F.when(holds(F.expr(rank)), F.col("wait")))
+    return ranked.groupBy(F.col("user").alias("screen_name")).agg(
+        F.sum("n").alias("received"), F.max("answered").alias("answered"), (F.max("answered") / F.sum("n")).alias("answered_share"),
+        ((middle("(answered + 1) div 2") + middle("answered div 2 + 1")) / 2_000_000).alias("median_wait_seconds"),
+    )
+
+
+REPLY_RESPONSIVENESS_SQL = """
+WITH r AS (
+  SELECT id, in_reply_to_screen_name AS u, created_at FROM post_links WHERE in_reply_to_screen_name <> screen_name),
+a AS (
+  SELECT in_reply_to_status_id AS id, screen_name AS u, min(created_at) AS first FROM post_links
+  WHERE in_reply_to_status_id IS NOT NULL GROUP BY 1, 2)
+SELECT r.u AS screen_name, count(*) AS received, count(a.first) AS answered, count(a.first) / count(*) AS answered_share,
+       median((epoch_us(a.first) - epoch_us(r.created_at)) / 1e6) AS median_wait_seconds
+FROM r LEFT JOIN a ON a.id = r.id AND a.u = r.u GROUP BY 1
+"""

@@ -194,3 +194,36 @@ def hashtag_representation(counts: DataFrame, sample_counts: DataFrame) -> DataF
             F.try_divide("share_sample", "share_all").alias("representation"),
         )
     )
+
+
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """Case-folded hashtags that original posts carry together, and how much more often than chance (``lift``).
+
+    Copies and recaptures of a post count as one post with all their hashtags.
+    Pairs are made inside each post, so a hashtag in every post makes no large
+    group; only counts are joined.
+    """
+    originals = posts.where(F.col("retweeted_status").isNull())
+    carried = originals.select("id", F.explode(hashtag_tokens(F.col("text"), "folded")).alias("hashtag")).distinct()
+    uses = carried.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
+    tags = carried.groupBy("id").agg(F.sort_array(F.collect_list("hashtag")).alias("tags")).where(F.size("tags") > 1)
+    first = tags.select(F.posexplode("tags").alias("at", "hashtag_a"), "tags")
+    pairs = first.select("hashtag_a", F.explode(F.expr("slice(tags, at + 2, size(tags))")).alias("hashtag_b"))
+    together = pairs.groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("together"))
+    of = lambda side: uses.select(F.col("hashtag").alias(f"hashtag_{side}"), F.col("n").alias(f"posts_{side}"))
+    total = originals.agg(F.count_distinct("id").alias("total"))
+    return together.join(of("a"), "hashtag_a").join(of("b"), "hashtag_b").crossJoin(total).select(  # total is one row
+        "hashtag_a", "hashtag_b", "together", "posts_a", "posts_b",
+        (F.col("together").cast("double") * F.col("total") / (F.col("posts_a").cast("double") * F.col("posts_b"))).alias("lift"),
+    )
+
+
+HASHTAG_PAIRS_SQL = f"""
+WITH o AS (SELECT id, text FROM posts WHERE retweeted_status IS NULL),
+t AS (SELECT DISTINCT id, unnest({FOLDED_TOKENS_SQL}) AS h FROM o),
+n AS (SELECT h, count(*) AS n FROM t GROUP BY h)
+SELECT a.h AS hashtag_a, b.h AS hashtag_b, count(*) AS together, any_value(p.n) AS posts_a, any_value(q.n) AS posts_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT id) FROM o) / (any_value(p.n)::DOUBLE * any_value(q.n)) AS lift
+FROM t a JOIN t b ON a.id = b.id AND a.h < b.h JOIN n p ON p.h = a.h JOIN n q ON q.h = b.h
+GROUP BY 1, 2
+"""

@@ -122,3 +122,40 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             break
         before = seen.get.get("total")
     return vertices.join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0).cast("long")).alias("core"))
+
+
+def coordinated_retweets(posts: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
+    """Pairs of users who retweeted the same post at most ``max_gap_seconds`` apart, with how many posts and how closely.
+
+    Retweets of a post are joined within slots as long as the gap and with the
+    slot after, so a post retweeted for days is no single group; what is still
+    large, Spark splits on both sides of the join.
+    """
+    gap = max_gap_seconds * 1_000_000
+    retweets = posts.select(
+        F.col("retweeted_status.id").alias("post"), F.col("user.screen_name").alias("user"), F.unix_micros("created_at").alias("at")
+    ).where(F.col("post").isNotNull() & F.col("user").isNotNull()).distinct().withColumn("slot", F.floor(F.col("at") / gap))
+    ahead = F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")
+    earlier = retweets.select("post", F.col("user").alias("a"), F.col("at").alias("at_a"), "slot", ahead).withColumn(
+        "slot", F.col("slot") + F.col("ahead")
+    )
+    later = retweets.select("post", F.col("user").alias("b"), F.col("at").alias("at_b"), "slot")
+    apart = F.abs(F.col("at_b") - F.col("at_a"))
+    # Within one slot each pair comes up in both orders; between two slots it comes up once.
+    met = earlier.join(later, ["post", "slot"]).where(
+        (apart <= gap) & ((F.col("a") < F.col("b")) | ((F.col("ahead") == 1) & (F.col("a") > F.col("b"))))
+    )
+    by_post = met.groupBy(F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b"), "post").agg(F.min(apart).alias("apart"))
+    return by_post.groupBy("user_a", "user_b").agg(
+        F.count(F.lit(1)).alias("together"), (F.min("apart") / 1_000_000).alias("closest_seconds")
+    )
+
+
+COORDINATED_RETWEETS_SQL = """
+WITH r AS (
+  SELECT DISTINCT retweeted_status.id AS post, "user".screen_name AS u, epoch_us(created_at) AS t FROM posts
+  WHERE retweeted_status.id IS NOT NULL AND "user".screen_name IS NOT NULL)
+SELECT a.u AS user_a, b.u AS user_b, count(DISTINCT a.post) AS together, min(abs(a.t - b.t)) / 1e6 AS closest_seconds
+FROM r a JOIN r b ON a.post = b.post AND a.u < b.u AND abs(a.t - b.t) <= 60000000
+GROUP BY 1, 2
+"""

@@ -173,6 +173,11 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhoods.audience_overlap(load(spark, data_dir, "posts"))
 
 
+def coordinated_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who retweet the same posts within a minute of each other."""
+    return neighbourhoods.coordinated_retweets(load(spark, data_dir, "posts"))
+
+
 # Breadth-first search from the hub over reversed edges, one frontier per step.
 HOPS_TO_TOP_AUTHOR_SQL = f"""
 WITH RECURSIVE e AS ({RETWEET_EDGES_SQL}),

@@ -55,3 +55,8 @@ def reply_quote_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who answers and quotes whom at least twice, with how often."""
     out = run_reply_quote_network(spark, load(spark, data_dir, "post_links"), new_run_dir(spark, "reply_network"))
     return spark.read.parquet(out.edges)
+
+
+def reply_responsiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts answer those who write to them, and how fast."""
+    return conversations.reply_responsiveness(load(spark, data_dir, "post_links"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tertulia.operators import activity, hashtags, places, posts as post_ops, sampling, users
+from tertulia.operators import activity, hashtags, places, posts as post_ops, sampling, summaries, users
 from tertulia.operators.joins import checked_broadcast
+from tertulia.session import new_run_dir
 from tertulia.sources.tables import load
 
 
@@ -207,3 +208,24 @@ def place_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author, posts per active day and the longest run of consecutive active days."""
     return users.author_cadence(_posts(spark, data_dir))
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used together in original posts, with how much more often than chance."""
+    return hashtags.hashtag_pairs(_posts(spark, data_dir))
+
+
+def _stored(summary: DataFrame, job: str) -> DataFrame:
+    folder = new_run_dir(summary.sparkSession, job)
+    summary.write.parquet(folder)
+    return summary.sparkSession.read.parquet(folder)
+
+
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store posts and author sketches per day, place and language, then total them in all eight ways."""
+    return summaries.activity_cube(_stored(summaries.activity_cells(_posts(spark, data_dir)), "activity_cells"))
+
+
+def follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one follower summary per day, then answer every span of seven days from the summaries."""
+    return summaries.rolling_followers(_stored(summaries.daily_followers(_posts(spark, data_dir)), "daily_followers"))

@@ -46,6 +46,7 @@ CASES = [
     (social.retweet_decay, users.RETWEET_DECAY_SQL),
     (social.retweet_reach, users.RETWEET_REACH_SQL),
     (social.author_cadence, users.AUTHOR_CADENCE_SQL),
+    (social.hashtag_pairs, hashtags.HASHTAG_PAIRS_SQL),
     (social.uniform_sample, sampling.UNIFORM_SAMPLE_SQL),
     (social.region_ratio, sampling.REGION_RATIO_SQL),
     (social.region_fractions, sampling.REGION_FRACTIONS_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (regional.hashtag_representation, regional.HASHTAG_REPRESENTATION_SQL),
     (replies.conversation_threads, conversations.CONVERSATION_THREADS_SQL),
     (replies.reply_quote_network, graph.REPLY_QUOTE_NETWORK_SQL),
+    (replies.reply_responsiveness, conversations.REPLY_RESPONSIVENESS_SQL),
     (network.retweet_graph, graph.RETWEET_GRAPH_SQL),
     (network.retweet_edges, graph.RETWEET_EDGES_SQL),
     (network.retweet_vertices, graph.RETWEET_VERTICES_SQL),
@@ -72,6 +74,7 @@ CASES = [
     (network.retweet_components, network.RETWEET_COMPONENTS_SQL),
     (network.audience_overlap, neighbourhoods.AUDIENCE_OVERLAP_SQL),
     (network.retweet_triangles, neighbourhoods.RETWEET_TRIANGLES_SQL),
+    (network.coordinated_retweets, neighbourhoods.COORDINATED_RETWEETS_SQL),
     (feed.topic_replay, messages.TOPIC_REPLAY_SQL),
     (feed.key_distribution, messages.KEY_DISTRIBUTION_SQL),
     (feed.topic_partition_stats, messages.TOPIC_PARTITION_STATS_SQL),
