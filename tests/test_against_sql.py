@@ -96,6 +96,7 @@ CASES = [
     (post_streams.stream_retweet_counts, users.USER_RETWEETS_SQL),
     (post_streams.stream_hour_day_counts, activity.HOUR_DAY_COUNTS_SQL),
     (post_streams.stream_hashtag_counts, hashtags.HASHTAGS_ORIGINAL_SQL),
+    (post_streams.author_sessions, post_streams.AUTHOR_SESSIONS_SQL),
     (flight_streams.flights_per_minute, flight_streams.FLIGHTS_PER_MINUTE_SQL),
     (message_streams.stream_message_values, messages.MESSAGE_VALUES_SQL),
     (message_streams.flight_consume, message_streams.FLIGHT_CONSUME_SQL),

@@ -257,3 +257,24 @@ def test_topic_without_flight_records_gives_an_empty_table(spark, tmp_path):
     message_streams.start_flight_consumer(stream_folder(spark, landing, "messages"), target)
     table = message_streams.flight_table(spark, target)
     assert table.columns == message_streams.FLIGHT_TABLE_COLUMNS and table.isEmpty()
+
+
+def test_late_posts_join_sessions_after_a_restart(spark, tmp_path):
+    from tertulia.schemas import POSTS
+
+    landing, target = str(tmp_path / "posts"), StreamTarget.under(str(tmp_path / "sessions"))
+    t0 = dt.datetime(2026, 3, 8, 23, 40, tzinfo=dt.timezone.utc)
+
+    def land(*posts):
+        # Posts made up for the test: (id, author, minutes after t0).
+        rows = [(f"{i:024x}", i, t0 + dt.timedelta(minutes=m), "es", "", (1, name, "es", 0, 0), None, None) for i, name, m in posts]
+        spark.createDataFrame(rows, POSTS).coalesce(1).write.mode("append").parquet(landing)
+        post_streams.start_author_sessions(stream_folder(spark, landing, "posts"), target)
+        sessions = post_streams.author_sessions_result(spark, target).collect()
+        minutes = lambda at: (at.astimezone(dt.timezone.utc) - t0).total_seconds() / 60
+        return sorted((r.screen_name, minutes(r.started_at), minutes(r.ended_at), r.posts) for r in sessions)
+
+    apart = [("Ana", 0, 30, 2), ("Ana", 61, 61, 1), ("ana", 10, 10, 1)]
+    assert land((1, "Ana", 0), (2, "Ana", 30), (3, "Ana", 61), (4, "ana", 10), (5, None, 5)) == apart
+    assert land((3, "Ana", 61)) == apart
+    assert land((6, "Ana", 31)) == [("Ana", 0, 61, 4), ("ana", 10, 10, 1)]
