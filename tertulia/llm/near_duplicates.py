@@ -9,7 +9,9 @@ are confirmed on their whole shingle sets.
 
 Neighbours alone would miss links in a crowd of half-alike texts.  So wherever
 texts of different groups still share the first few values, their whole sets
-are compared in blocks, and groups with a link between them are joined.
+are compared in blocks, and groups with a link between them are joined.  A crowd
+too large for one block is first split up: texts as alike as a link needs always
+share one of their rarest shingles, which pages of one template do not.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ DEPTH = 3
 # Texts, and bytes of their shingle sets, in one block of a crowd; a task compares two blocks.
 BLOCK_ROWS = 2_000
 BLOCK_BYTES = 8 << 20
+# Shingles are called rare by how often their counter was raised; any number of counters gives the same links.
+COUNTERS = 1 << 18
 
 _SIZE = TREES * DEPTH
 _rng = np.random.default_rng(7)
@@ -136,6 +140,37 @@ def _stored(members: bytes) -> np.ndarray:
     return unpack(bytes((8 - _STORED) * (len(members) // _STORED)) + members)
 
 
+def _raise_counters(batches):
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for members in batch.column("members").to_pylist():
+            np.add.at(counts, _stored(members) % np.uint64(COUNTERS), 1)
+    raised = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(raised), pa.array(counts[raised])], ["counter", "n"])
+
+
+def _shingle_counters(rows: DataFrame) -> np.ndarray:
+    """How often each of the ``COUNTERS`` counters is raised by the shingles of ``rows``: a table of fixed size."""
+    raised = rows.select("members").mapInArrow(_raise_counters, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[raised.column("counter").to_numpy()] = raised.column("n").to_numpy()
+    return counts
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Each text once for each of its rarest shingles, as many as two linked texts need to share one for certain."""
+
+    def pick(batches):
+        for batch in batches:
+            for node, group, members in zip(*(batch.column(c).to_pylist() for c in ("node", "group", "members"))):
+                own = _stored(members)
+                rare = own[np.lexsort((own, counts[own % np.uint64(COUNTERS)]))][: len(own) + 1 + -len(own) * percent // 100]
+                same = lambda value: pa.array(np.full(len(rare), value, np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), same(node), same(group)], ["region", "node", "group"])
+
+    return pick
+
+
 def _shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two sets have in common."""
     count = len(sets)
@@ -255,18 +290,25 @@ def group_near_duplicates(
     )
 
     # Regions that hold several groups, and what they overlap with, form a crowd.
+    def crowds_of(regions: DataFrame) -> DataFrame:
+        mixed = regions.groupBy("region").agg(F.min("node").alias("dst"), F.min("group").alias("low"), F.max("group").alias("high")).where(
+            F.col("low") != F.col("high")
+        )
+        return star_components(regions.select("region", "node").join(mixed, "region").select(F.col("node").alias("src"), "dst")).select(
+            F.col("id").alias("node"), F.col("component").alias("crowd")
+        )
+
     grouped = lambda rows: rows.join(first, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    regions = grouped(forest(sets).select("region", "node"))
-    mixed = regions.groupBy("region").agg(F.min("node").alias("dst"), F.min("group").alias("low"), F.max("group").alias("high")).where(
-        F.col("low") != F.col("high")
-    )
-    crowds = star_components(regions.join(mixed, "region").select(F.col("node").alias("src"), "dst")).select(
-        F.col("id").alias("node"), F.col("component").alias("crowd")
-    )
-    crowded = grouped(sets.select("node", "n_shingles", "members").join(crowds, "node"))
-    blocks = crowded.groupBy("crowd").agg(F.greatest(
+    crowded_by = lambda crowds: grouped(sets.select("node", "n_shingles", "members").join(crowds, "node"))
+    blocks_of = lambda rows: rows.groupBy("crowd").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / block_rows), F.ceil(F.sum(F.octet_length("members")) / block_bytes)
     ).cast("int").alias("blocks"))
+    crowds = crowds_of(grouped(forest(sets).select("region", "node")))
+    large = stored("large", blocks_of(crowded_by(crowds)).where(F.col("blocks") > 1).select("crowd"))
+    wide = crowded_by(crowds.join(large, "crowd", "left_semi")).select("node", "group", "members")
+    finer = crowds_of(wide.mapInArrow(_rarest(_shingle_counters(wide), percent), "region long, node long, group long"))
+    crowded = crowded_by(crowds.join(large, "crowd", "left_anti").unionByName(finer))
+    blocks = blocks_of(crowded)
     # Every two blocks of a crowd meet in one task, which also compares the texts inside each.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))

@@ -63,6 +63,19 @@ def test_crowd_of_texts_at_the_limit(spark):
         assert got == expected
 
 
+def test_pages_of_one_template(spark):
+    rng = random.Random(12)
+    template, texts = [f"t{i}" for i in range(110)], {}
+    for key in range(0, 600, 2):  # every tenth page has a near copy
+        own = [f"own{rng.random()}" for _ in range(90)]
+        texts[key] = " ".join(template + own)
+        if key % 20 == 0:
+            texts[key + 1] = " ".join(template + own[:-3])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in group_near_duplicates(docs, block_rows=50).collect()}
+    assert got == brute_force(texts)
+
+
 def test_whole_table(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(spark, odd).collect()} == brute_force(texts)
