@@ -37,8 +37,9 @@ DEPTH = 3
 # Texts, and bytes of their shingle sets, in one block of a crowd; a task compares two blocks.
 BLOCK_ROWS = 2_000
 BLOCK_BYTES = 8 << 20
-# Shingles are called rare by how often their counter was raised; any number of counters gives the same links.
-COUNTERS = 1 << 18
+# Shingles are called rare by how often their counter, named by their upper bits, was raised.
+# Any number of counters gives the same links.
+COUNTER_BITS = 18
 
 _SIZE = TREES * DEPTH
 _rng = np.random.default_rng(7)
@@ -140,19 +141,23 @@ def _stored(members: bytes) -> np.ndarray:
     return unpack(bytes((8 - _STORED) * (len(members) // _STORED)) + members)
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def _raise_counters(batches):
-    counts = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
         for members in batch.column("members").to_pylist():
-            np.add.at(counts, _stored(members) % np.uint64(COUNTERS), 1)
+            np.add.at(counts, _counter(_stored(members)), 1)
     raised = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(raised), pa.array(counts[raised])], ["counter", "n"])
 
 
 def _shingle_counters(rows: DataFrame) -> np.ndarray:
-    """How often each of the ``COUNTERS`` counters is raised by the shingles of ``rows``: a table of fixed size."""
+    """How often each counter is raised by the shingles of ``rows``: a table of fixed size."""
     raised = rows.select("members").mapInArrow(_raise_counters, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
     counts[raised.column("counter").to_numpy()] = raised.column("n").to_numpy()
     return counts
 
@@ -164,7 +169,7 @@ def _rarest(counts: np.ndarray, percent: int):
         for batch in batches:
             for node, group, members in zip(*(batch.column(c).to_pylist() for c in ("node", "group", "members"))):
                 own = _stored(members)
-                rare = own[np.lexsort((own, counts[own % np.uint64(COUNTERS)]))][: len(own) + 1 + -len(own) * percent // 100]
+                rare = own[np.lexsort((own, counts[_counter(own)]))][: len(own) + 1 + -len(own) * percent // 100]
                 same = lambda value: pa.array(np.full(len(rare), value, np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), same(node), same(group)], ["region", "node", "group"])
 
