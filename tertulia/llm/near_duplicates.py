@@ -304,16 +304,18 @@ def group_near_duplicates(
         )
 
     grouped = lambda rows: rows.join(first, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    crowded_by = lambda crowds: grouped(sets.select("node", "n_shingles", "members").join(crowds, "node"))
+    crowded_by = lambda crowds, *columns: grouped(sets.select("node", "n_shingles", *columns).join(crowds, "node"))
     blocks_of = lambda rows: rows.groupBy("crowd").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / block_rows), F.ceil(F.sum(F.octet_length("members")) / block_bytes)
+        F.ceil(F.count(F.lit(1)) / block_rows), F.ceil(F.sum("n_shingles") * _STORED / block_bytes)
     ).cast("int").alias("blocks"))
     crowds = crowds_of(grouped(forest(sets).select("region", "node")))
     large = stored("large", blocks_of(crowded_by(crowds)).where(F.col("blocks") > 1).select("crowd"))
-    wide = crowded_by(crowds.join(large, "crowd", "left_semi")).select("node", "group", "members")
-    finer = crowds_of(wide.mapInArrow(_rarest(_shingle_counters(wide), percent), "region long, node long, group long"))
-    crowded = crowded_by(crowds.join(large, "crowd", "left_anti").unionByName(finer))
-    blocks = blocks_of(crowded)
+    wide = crowded_by(crowds.join(large, "crowd", "left_semi"), "members").select("node", "group", "members")
+    finer = crowds_of(stored("rarest", wide.mapInArrow(
+        _rarest(_shingle_counters(sets), percent), "region long, node long, group long"
+    )))
+    crowds = crowds.join(large, "crowd", "left_anti").unionByName(finer)
+    crowded, blocks = crowded_by(crowds, "members"), blocks_of(crowded_by(crowds))
     # Every two blocks of a crowd meet in one task, which also compares the texts inside each.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
