@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,43 +13,81 @@ from tertulia.operators.graph import RETWEET_EDGES_SQL, RETWEET_VERTICES_SQL, re
 from tertulia.operators.graph_algorithms import _persisted
 from tertulia.session import ensure_checkpoint_dir
 
-# Authors of one retweeter that are paired with each other in one row.
-PAIRED_AUTHORS = 200
+# Links between authors and retweeters in one part of the audiences, about; each two parts are compared in a task of their own.
+PAIRED_LINKS = 2_000_000
+# Even a small network is dealt into so many parts, to keep many cores busy.
+LEAST_PARTS = 8
+# Meetings of two authors at one retweeter that a task counts at a time, about.
+COUNTED_MEETINGS = 2_000_000
 
 
-def audience_overlap(posts: DataFrame, min_shared: int = 2, paired: int = PAIRED_AUTHORS) -> DataFrame:
+def audience_overlap(posts: DataFrame, min_shared: int = 2, paired: int = PAIRED_LINKS) -> DataFrame:
     """Pairs of authors whom at least ``min_shared`` users both retweeted, with the sizes and likeness of their audiences.
 
-    An author's own retweets don't count.  Authors with smaller audiences
-    cannot share that many users and leave before any pair is made.  The
-    authors of a very active retweeter are dealt into parts of about ``paired``,
-    and each pair of parts is a row of its own, so no retweeter falls to one task.
+    An author's own retweets don't count.  Audiences are dealt into parts of
+    about ``paired`` links, and each two parts are compared in one task.  Every
+    pair of authors meets in one task only, so pairs are counted where they
+    arise and no pair is shuffled, however active the retweeters are.
     """
-    retweeters = retweet_pairs(posts).where(F.col("src") != F.col("dst")).distinct()
-    sizes = retweeters.groupBy("dst").agg(F.count(F.lit(1)).alias("audience")).where(F.col("audience") >= min_shared)
-    kept = retweeters.join(sizes.select("dst"), "dst")
-    active = kept.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / paired).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
-    part = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
-    dealt = kept.join(active.where(F.col("n") > 1), "src").withColumn("part", part)
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.struct(F.least("part", o).alias("low"), F.greatest("part", o).alias("high")))
-    cells = dealt.select("src", "part", "dst", F.explode(others).alias("cell")).groupBy("src", "cell").agg(
-        F.collect_list(F.when(F.col("part") == F.col("cell.low"), F.col("dst"))).alias("some"),
-        F.collect_list(F.when(F.col("part") == F.col("cell.high"), F.col("dst"))).alias("more"),
-    )
-    # Within one part each pair comes up in both orders; between two parts it comes up once.
-    pairs = cells.select("cell", F.explode("some").alias("a"), "more").select("cell", "a", F.explode("more").alias("b")).where(
-        (F.col("a") < F.col("b")) | ((F.col("cell.low") != F.col("cell.high")) & (F.col("a") > F.col("b")))
+    ensure_checkpoint_dir(posts.sparkSession)
+    links = _persisted(retweet_pairs(posts).where(F.col("src") != F.col("dst")).distinct())
+    parts = max(-(-links.count() // paired), LEAST_PARTS)
+    # Users who retweet one author are in no other audience: they count for its size, and get no number.
+    several = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    users = _persisted(several.select("src", F.monotonically_increasing_id().alias("user")))
+    audiences = links.join(users, "src", "left").groupBy("dst").agg(
+        F.count(F.lit(1)).alias("audience"), F.collect_list("user").alias("users")
+    ).where(F.size("users") >= min_shared)
+    part = F.pmod(F.xxhash64("dst"), F.lit(parts)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")
+    cells = audiences.withColumn("part", part).select("*", other).select(
+        F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "dst", "audience", "users"
     )
-    shared = pairs.groupBy(F.least("a", "b").alias("author_a"), F.greatest("a", "b").alias("author_b")).agg(
-        F.count(F.lit(1)).alias("shared")
-    ).where(F.col("shared") >= min_shared)
-    of = lambda side: sizes.select(F.col("dst").alias(f"author_{side}"), F.col("audience").alias(f"audience_{side}"))
-    return shared.join(of("a"), "author_a").join(of("b"), "author_b").select(
-        "author_a", "author_b", "shared", "audience_a", "audience_b",
-        (F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))).alias("jaccard"),
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("dst").combine_chunks()
+        names, sizes = table.column("dst"), table.column("audience").to_numpy()
+        for a, b, shared in _shared_users(table, min_shared):
+            yield from pa.table({
+                "author_a": names.take(pa.array(a)), "author_b": names.take(pa.array(b)), "shared": shared,
+                "audience_a": sizes[a], "audience_b": sizes[b], "jaccard": shared / (sizes[a] + sizes[b] - shared),
+            }).combine_chunks().to_batches()
+
+    return cells.groupBy("low", "high").applyInArrow(
+        compare, "author_a string, author_b string, shared long, audience_a long, audience_b long, jaccard double"
     )
 
 
+def _shared_users(table: pa.Table, min_shared: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows ``a < b`` of two parts of audiences, or of one part, with at least ``min_shared`` users in common, and how many."""
+    lists = table.column("users").combine_chunks()
+    rows = np.repeat(np.arange(table.num_rows), lists.value_lengths().to_numpy())
+    users = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    part, low, high = (table.column(name).to_numpy() for name in ("part", "low", "high"))
+    # The second part's authors, by user.
+    second = np.flatnonzero((part == high)[rows])
+    authors = rows[second[np.argsort(users[second], kind="stable")]]
+    fans = np.bincount(users[second], minlength=len(users))
+    begin = np.cumsum(fans) - fans
+    first = np.flatnonzero((part == low)[rows])
+    of, by = rows[first], users[first]
+    met = np.cumsum(fans[by])
+    done = 0
+    while done < len(of):
+        # Whole authors at a time, so that each pair is counted at once.
+        last = min(int(np.searchsorted(met, (met[done - 1] if done else 0) + COUNTED_MEETINGS)), len(of) - 1)
+        last = int(np.searchsorted(of, of[last], side="right"))
+        n = fans[by[done:last]]
+        at = np.arange(n.sum()) + np.repeat(begin[by[done:last]] - (np.cumsum(n) - n), n)
+        a, b = np.repeat(of[done:last], n), authors[at]
+        pairs = np.minimum(a, b) * table.num_rows + np.maximum(a, b)
+        # Within one part each pair comes up in both orders, and each author meets itself.
+        pairs, shared = np.unique(pairs[a < b] if low[0] == high[0] else pairs, return_counts=True)
+        pairs, shared = pairs[shared >= min_shared], shared[shared >= min_shared]
+        yield pairs // table.num_rows, pairs % table.num_rows, shared
+        done = last
+
+
 AUDIENCE_OVERLAP_SQL = """
 WITH r AS (
   SELECT DISTINCT "user".screen_name AS u, retweeted_status."user".screen_name AS a FROM posts

@@ -1,7 +1,9 @@
 """Communities and cores against definitions tried out one by one."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tertulia.operators import communities, neighbourhoods
@@ -130,3 +132,23 @@ def test_audiences_of_very_active_retweeters(spark):
         rows = neighbourhoods.audience_overlap(posts, paired=paired).collect()
         assert {(r.author_a, r.author_b): r.shared for r in rows} == expected and len(rows) == len(expected)
         assert all((r.audience_a, r.audience_b) == (len(audience[r.author_a]), len(audience[r.author_b])) for r in rows)
+
+
+def test_pairs_of_authors_are_counted_where_they_meet(spark):
+    posts = posts_df(spark, [post(f"{i:024x}", author=f"u{i % 7}", rt_author=f"a{i % 5}") for i in range(70)])
+    rows = neighbourhoods.audience_overlap(posts)
+    after, _, _ = rows._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert "Exchange" not in after and "Join" not in after
+    assert {(r.author_a, r.author_b, r.shared) for r in rows.collect()} == {(a, b, 7) for a, b in combinations([f"a{i}" for i in range(5)], 2)}
+
+
+@pytest.mark.parametrize("meetings", [1, 40, 10**6])
+def test_audiences_counted_in_steps(monkeypatch, meetings):
+    monkeypatch.setattr(neighbourhoods, "COUNTED_MEETINGS", meetings)
+    users = [[u for u in range(60) if u % (i + 1) == 0 and i != 7] for i in range(12)]
+    for high in (0, 1):
+        part = [i % 2 if high else 0 for i in range(12)]
+        table = pa.table({"part": part, "low": [0] * 12, "high": [high] * 12, "users": pa.array(users, pa.list_(pa.int64()))})
+        found = [x for step in neighbourhoods._shared_users(table, 3) for x in zip(*(c.tolist() for c in step))]
+        shared = {(a, b): len({*users[a]} & {*users[b]}) for a, b in combinations(range(12), 2) if not high or part[a] != part[b]}
+        assert sorted(found) == sorted((a, b, n) for (a, b), n in shared.items() if n >= 3)
