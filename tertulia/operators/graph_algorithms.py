@@ -3,7 +3,9 @@
 Rounds run as ordinary Spark jobs over the vertex and edge frames.  The
 working frame is checkpointed every round with ``DataFrame.checkpoint()``,
 which writes it to the shared checkpoint folder: the plan stays one round
-deep, and a lost executor costs one round, not the whole lineage.
+deep, and a lost executor costs one round, not the whole lineage.  Joins
+inside rounds are sort-merge joins: a frame that just fits a broadcast would
+pass through the driver again in every round.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def pagerank(
         # aggregation by id: a single shuffle per round after the edge join.
         # The rank mass held by vertices without out-edges comes from the
         # previous round as a number, so it costs no extra job.
-        received = shares.join(ranks.select(F.col("id").alias("src"), "pr"), "src").select(
+        received = shares.join(ranks.select(F.col("id").alias("src"), "pr").hint("merge"), "src").select(
             F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
             F.lit(None).cast("double").alias("old"), (F.col("pr") * F.col("share")).alias("c"),
         )
@@ -154,10 +156,10 @@ def hops_to(edges: DataFrame, target: str) -> DataFrame:
     frontier = settled
     for depth in count(1):
         reached = (
-            reverse.join(frontier.select(F.col("id").alias("dst")), "dst")
+            reverse.join(frontier.select(F.col("id").alias("dst")).hint("merge"), "dst")
             .select(F.col("src").alias("id"))
             .distinct()
-            .join(settled.select("id"), "id", "left_anti")
+            .join(settled.select("id").hint("merge"), "id", "left_anti")
             .select("id", F.lit(depth).cast("int").alias("hops"))
         )
         # The new frontier is counted while it is checkpointed: one job per round.

@@ -106,3 +106,21 @@ def test_components_of_a_long_chain_in_an_awkward_order(spark):
     vertices = spark.createDataFrame([(n,) for n in [*names, "x", "y", "z"]], "id string")
     got = {r.id: (r.component, r["size"]) for r in graph_algorithms.connected_components(vertices, edges).collect()}
     assert got == {**{n: ("0000", 1201) for n in names}, "x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
+
+
+@pytest.mark.parametrize("job", ["pagerank", "hops"])
+def test_rounds_pass_no_frame_through_the_driver(spark, monkeypatch, job):
+    plans, stored = [], graph_algorithms._persisted
+
+    def watched(df):
+        out = stored(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph_algorithms, "_persisted", watched)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "src string, dst string")
+    if job == "pagerank":
+        graph_algorithms.pagerank(graph.graph_vertices(edges), edges, tol=0.1)
+    else:
+        graph_algorithms.hops_to(edges, "a")
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1].split("Initial Plan")[0], plans[-1]
