@@ -151,7 +151,7 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     near = _persisted(neighbours(edges))
     cores, before = near.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("core")), None
     while True:
-        counts = near.join(cores.select(F.col("id").alias("b"), "core"), "b").groupBy(F.col("a").alias("id"), "core").agg(F.count(F.lit(1)).alias("n"))
+        counts = near.join(cores.select(F.col("id").alias("b"), "core").hint("merge"), "b").groupBy(F.col("a").alias("id"), "core").agg(F.count(F.lit(1)).alias("n"))
         falling = F.sort_array(F.collect_list(F.struct("core", "n")), asc=False)
         start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("h"))
         add = lambda at, x: F.struct(

@@ -152,3 +152,17 @@ def test_audiences_counted_in_steps(monkeypatch, meetings):
         found = [x for step in neighbourhoods._shared_users(table, 3) for x in zip(*(c.tolist() for c in step))]
         shared = {(a, b): len({*users[a]} & {*users[b]}) for a, b in combinations(range(12), 2) if not high or part[a] != part[b]}
         assert sorted(found) == sorted((a, b, n) for (a, b), n in shared.items() if n >= 3)
+
+
+def test_core_rounds_pass_no_frame_through_the_driver(spark, monkeypatch):
+    plans, stored = [], neighbourhoods._persisted
+
+    def watched(df):
+        out = stored(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(neighbourhoods, "_persisted", watched)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "src string, dst string")
+    neighbourhoods.core_numbers(graph_vertices(edges), edges)
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1].split("Initial Plan")[0], plans[-1]
