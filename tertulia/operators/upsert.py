@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,31 +10,40 @@ from tertulia.functions.capture import capture_seconds
 from tertulia.operators import POST_COLUMNS
 from tertulia.schemas import POSTS
 
-# Parts of a stored post table; one task writes a part, so large tables need more.
+# Parts of a stored post table; large tables need more.
 PARTS = 64
+# Slices of each part, which may go to as many tasks; each writes files of its own.
+SLICES = 4
 _PLACE = StructType().add("version", "integer").add("part", "integer")
 
 
-def latest_per_post(rows: DataFrame) -> DataFrame:
+def latest_per_post(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """The row with the latest capture per id, ties to the greatest ``_id``; exact copies collapse.
 
-    ``max_by`` over (capture second, ``_id``) is a partial aggregate: repeated
-    captures of a popular post are reduced map-side before the shuffle by id.
+    Rows already dealt out by columns that follow from the id, ``dealt_by``,
+    stay where they are, and the result keeps these columns.  Others are
+    shuffled by id, and repeated captures of a popular post are reduced before.
     """
     order = F.struct(capture_seconds(F.col("_id")).alias("c"), F.col("_id"))
     row = F.struct(*[F.col(c) for c in POST_COLUMNS])
-    return rows.groupBy("id").agg(F.max_by(row, order).alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in POST_COLUMNS])
+    latest = rows.groupBy(*dealt_by, "id").agg(F.max_by(row, order).alias("r"))
+    return latest.select(*dealt_by, *[F.col(f"r.{c}").alias(c) for c in POST_COLUMNS])
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_batch(current: DataFrame | None, batch: DataFrame, **dealt_by: Column) -> DataFrame:
     """Merge a batch into current rows: a row is replaced only by a later capture.
 
     The result depends only on the rows seen, never on how they were split
     into batches or on their order, and merging the same batch again changes
-    nothing.
+    nothing.  With ``dealt_by``, columns that follow from the id, the rows are
+    shuffled by these and the result has them too.
     """
-    incoming = batch.select(*POST_COLUMNS)
-    return latest_per_post(incoming if current is None else current.select(*POST_COLUMNS).unionByName(incoming))
+    rows = batch.select(*POST_COLUMNS)
+    if current is not None:
+        rows = current.select(*POST_COLUMNS).unionByName(rows)
+    if dealt_by:
+        rows = rows.withColumns(dealt_by).repartition(*dealt_by)
+    return latest_per_post(rows, *dealt_by)
 
 
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -51,14 +60,15 @@ def upsert(spark: SparkSession, batch: DataFrame, table_dir: str, version: int,
     batch touches are read and written again; nothing stored is changed or
     deleted.  ``parts`` must stay the same for a table.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    number = F.xxhash64("id")
+    part = F.pmod(number, F.lit(parts)).cast("int")
     current = None
     if version:
         touched = [r[0] for r in batch.select(part).distinct().collect()]
         current = _stored(spark, table_dir).where(F.col("part").isin(touched))
-    merged = merge_batch(current, batch).withColumn("part", part)
-    # Spark splits a large part over several tasks, each writing files of its own.
-    merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table_dir}/version={version}")
+    # One shuffle serves both the merge and the files.
+    merged = merge_batch(current, batch, part=part, slice=F.pmod(F.shiftright(number, 32), F.lit(SLICES)))
+    merged.drop("slice").write.partitionBy("part").parquet(f"{table_dir}/version={version}")
     return _stored(spark, table_dir).select(*POST_COLUMNS)
 
 

@@ -120,3 +120,14 @@ def test_odd_lines_and_empty_folders(spark, tmp_path):
     assert sorted(r.raw for r in out.quarantine(spark).collect()) == sorted(bad)
     empty = ingest_posts(spark, str(none), str(tmp_path / "empty"), view=None).table(spark)
     assert empty.isEmpty() and empty.columns == out.table(spark).columns
+
+
+def test_upsert_shuffles_posts_once(spark, odd, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, path)))
+    posts = load(spark, odd, "posts")
+    table = upsert(spark, posts, str(tmp_path / "posts"), 0)
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1, plans
+    assert table.count() == posts.select("id").distinct().count()
