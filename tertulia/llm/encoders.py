@@ -13,8 +13,9 @@ from typing import Any
 import regex
 from tokenizers import Tokenizer
 
-# Words a worker remembers before it starts afresh, and the longest word kept.
-MEMO_WORDS = 1_000_000
+# Words a worker remembers before it starts afresh, and the longest word kept.  An executor has several
+# workers, each with a memo for words and one for pieces, so a full one may take some tens of MB only.
+MEMO_WORDS = 250_000
 MEMO_LENGTH = 64
 
 _memos: dict[tuple[str, str], "Memo"] = {}
