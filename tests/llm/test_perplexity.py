@@ -62,3 +62,17 @@ def test_small_table_drops_bad_documents(spark, sf001):
     rows = perplexity_verdicts(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     share = {r.quality: r.kept for r in rows.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert share[1] > 0.95 and share[0] < 0.3
+
+
+def test_model_counts_every_trusted_document(spark, tmp_path):
+    word = lambda i: f"concat('w', pmod(hash(id, {i}), 60 * {i}))"
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'en' AS lang", f"concat_ws(' ', {', '.join(word(i) for i in range(1, 9))}) AS text")
+    docs = docs.union(spark.createDataFrame([(None, None, None), (7000, None, ""), (7001, "en", "w1 W1 w1 unseen"), (7001, "en", "w1")], "doc_id long, lang string, text string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(5500).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    model = learn_model(docs.where((F.col("doc_id") < 5500) & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0)))
+    ordered = lambda rows: sorted((r.doc_id or -1, r.n_tokens, r.perplexity) for r in rows.collect())
+    got, expected = ordered(perplexity_verdicts(spark, str(tmp_path))), ordered(score_perplexity(docs, model))
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in expected], rel=1e-4)
