@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tertulia.session import ensure_checkpoint_dir
 
+# Edges that a task of a component search takes at least, when there are more tasks than cores.
+TASK_EDGES = 500_000
+
 
 def _persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -103,21 +106,30 @@ def star_components(edges: DataFrame) -> DataFrame:
     rounds that grows with the logarithm of their length, and rounds go on
     until the edges no longer change, when each component is a star around its
     smallest id.
+
+    Every shuffle leaves files for each task that writes to it, however few the
+    rows, so the tasks of a round are as many as its edges need.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     # A round reads the edges several times over, so they are worked out once before the first.
+    seen = Observation()
     stars = _persisted(edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("to")
-    ).distinct())
-    before = None
+    ).distinct().observe(seen, F.count(F.lit(1)).alias("n")))
+    before, now = None, (seen.get.get("n"), None)
     while True:
+        tasks = max(cores, (now[0] or 0) // TASK_EDGES)
+        stars = stars.coalesce(tasks)
         both = stars.union(stars.select("to", "id"))
         lowest = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("low"))
-        large = both.where(F.col("to") > F.col("id")).join(lowest, "id").select(F.col("to").alias("id"), F.col("low").alias("to"))
+        large = both.where(F.col("to") > F.col("id")).join(lowest, "id").select(
+            F.col("to").alias("id"), F.col("low").alias("to")
+        ).coalesce(tasks)
         lowest = large.groupBy("id").agg(F.min("to").alias("low"))
         small = large.join(lowest, "id").select(
             F.explode(F.array(F.struct("id", F.col("low").alias("to")), F.struct(F.col("to").alias("id"), F.col("low").alias("to")))).alias("e")
-        ).select("e.*").where(F.col("id") != F.col("to")).distinct()
+        ).select("e.*").where(F.col("id") != F.col("to")).coalesce(tasks).distinct().coalesce(tasks)
         # The edges are counted and fingerprinted while the round is checkpointed: one job per round.
         seen = Observation()
         stars = _persisted(small.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "to")).alias("x")))

@@ -100,6 +100,26 @@ def test_components_and_hops_match_brute_force(spark):
     assert hops == dist
 
 
+def test_small_component_search_runs_in_few_tasks(spark, monkeypatch):
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    written = []
+    keep = graph_algorithms._persisted
+    monkeypatch.setattr(graph_algorithms, "_persisted", lambda df: written.append(keep(df)) or written[-1])
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = graph_algorithms.star_components(spark.range(1, 60).selectExpr("id AS src", "id - id % 7 AS dst"))
+        assert {r.component for r in found.collect()} == set(range(0, 60, 7))
+        assert not graph_algorithms.star_components(spark.createDataFrame([], "src long, dst long")).collect()
+        assert not graph_algorithms.star_components(spark.range(0).selectExpr("id AS src", "id AS dst")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    rounds = [df.rdd.getNumPartitions() for df in written[1:] if df.count()]
+    assert rounds and max(rounds) <= spark.sparkContext.defaultParallelism
+
+
 def test_components_of_a_long_chain_in_an_awkward_order(spark):
     names = [f"{i:04d}" for i in [0, *range(1200, 0, -1)]]
     edges = spark.createDataFrame(list(zip(names, names[1:])) + [("x", "y"), ("y", "y")], "src string, dst string")
