@@ -57,18 +57,17 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _ladder(base: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, _SPAN), _powers(pow(base, -1, 1 << 64), _SPAN)
+# Powers of each base and their inverses, made where they are first used: they are too large to send along with every task.
+_LADDERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-_BYTE_POWERS = _ladder(_BASE)
-_WORD_POWERS = _ladder(_WINDOW_BASE)
-
-
-def _up_to(ladder: tuple[np.ndarray, np.ndarray], base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if count <= _SPAN:
-        return ladder[0][:count], ladder[1][:count]
-    return _powers(base, count), _powers(pow(base, -1, 1 << 64), count)
+def _up_to(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    if count > _SPAN:
+        return _powers(base, count), _powers(pow(base, -1, 1 << 64), count)
+    if base not in _LADDERS:
+        _LADDERS[base] = _powers(base, _SPAN), _powers(pow(base, -1, 1 << 64), _SPAN)
+    up, down = _LADDERS[base]
+    return up[:count], down[:count]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -121,7 +120,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: Alphabet) -> Word
         base = starts[done]
         last = max(int(np.searchsorted(ends, base + _SPAN - 1, side="right")), done + 1)
         span = int(ends[last - 1] - base)
-        up, down = _up_to(_BYTE_POWERS, _BASE, span)
+        up, down = _up_to(_BASE, span)
         sums = np.zeros(span + 1, dtype=np.uint64)
         np.cumsum(letters.values[data[base : base + span]] * up, out=sums[1:])
         hashes[done:last] = (sums[ends[done:last] - base] - sums[starts[done:last] - base]) * down[starts[done:last] - base]
@@ -134,7 +133,7 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     count = len(words.hashes)
     if count < width:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    up, down = _up_to(_WORD_POWERS, _WINDOW_BASE, count)
+    up, down = _up_to(_WINDOW_BASE, count)
     sums = np.zeros(count + 1, dtype=np.uint64)
     np.cumsum(words.hashes * up, out=sums[1:])
     hashes = mix((sums[width:] - sums[:-width]) * down[: count - width + 1])
