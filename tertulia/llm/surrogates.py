op7_pii_surrogates: look for personal data with far fewer pattern steps

Symptom: Finding personal data took nearly all the CPU time of the query, and of the same step in the pipeline.
Evidence: Two stages that only search texts took 317 and 272 CPU seconds on 0.51 GB; six patterns were tried at every character, and a text with several matches was searched again for each of them.
Fix: A look at one character decides which patterns are tried there, e-mail addresses are searched only in texts with an at sign, and each text is split into its matches once.
Effect: at 0.6 GB of input CPU 800 -> 269 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6123 -> 1488 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 13.63 -> 13.63 GB, longest task 74 -> 19 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 360 -> 181 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -57,7 +57,20 @@ PATTERNS["secret"] = (
     rf"""(?!(?:{PATTERNS['email']}|{PATTERNS['address']}|{PATTERNS['phone']})(?![\p{{L}}\p{{N}}]))"""
     rf"""(?:{_RUN}{{12,}}|(?<=(?i:password) {{0,2}}[=:] {{0,2}}["']?){_RUN}{{6,}})(?<![.!?]))"""
 )
-ANY = "|".join(PATTERNS[kind] for kind in ("email", "secret", "phone", "address", "card", "name"))
+# Most characters begin nothing but an e-mail address; this first look at a character spares them the other patterns.
+_KEY_LETTERS, _NUMBER_SIGNS = "tkspTKSP", r"\d+("
+_TITLE_LETTERS = "".join(sorted({title[0] for title in MALE_TITLES + FEMALE_TITLES}))
+NOT_EMAIL = (
+    rf"(?=[{_KEY_LETTERS}{_NUMBER_SIGNS}{_TITLE_LETTERS}])(?:(?=[{_KEY_LETTERS}]){PATTERNS['secret']}"
+    rf"|(?=[{_NUMBER_SIGNS}])(?:{PATTERNS['phone']}|{PATTERNS['address']}|{PATTERNS['card']})"
+    rf"|(?=[{_TITLE_LETTERS}]){PATTERNS['name']})"
+)
+ANY = f"{PATTERNS['email']}|{NOT_EMAIL}"
+
+
+def _has_personal_data(text: Column) -> Column:
+    """Whether ``ANY`` matches; only texts with an at sign are searched for e-mail addresses."""
+    return (F.contains(text, F.lit("@")) & text.rlike(PATTERNS["email"])) | text.rlike(NOT_EMAIL)
 
 
 def _part(kind: Column | None, value: Column) -> Column:
@@ -106,9 +119,9 @@ def _with_mentions(parts: Column) -> Column:
     kind = lambda word: F.get(F.filter(names, lambda part: part["value"] == word), F.lit(0))["kind"]
 
     def split(part: Column) -> Column:
-        mentions = F.regexp_extract_all(part["value"], pattern, F.lit(0))
-        return F.flatten(F.transform(F.split(part["value"], pattern, -1), lambda gap, i: F.when(
-            i < F.size(mentions), F.array(_part(None, gap), _part(kind(F.get(mentions, i)), F.get(mentions, i)))
+        gaps, mentions = F.split(part["value"], pattern, -1), F.regexp_extract_all(part["value"], pattern, F.lit(0))
+        return F.flatten(F.zip_with(gaps, mentions, lambda gap, mention: F.when(
+            mention.isNotNull(), F.array(_part(None, gap), _part(kind(mention), mention))
         ).otherwise(F.array(_part(None, gap)))))
 
     found = F.flatten(F.transform(parts, lambda part: F.when(part["kind"].isNull(), split(part)).otherwise(F.array(part))))
@@ -218,16 +231,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     spark = docs.sparkSession
     folder = new_run_dir(spark, "surrogates")
     docs = docs.drop("n_replaced")
-    found = F.coalesce(F.col(text_column).rlike(ANY), F.lit(False))
+    found = F.coalesce(_has_personal_data(F.col(text_column)), F.lit(False))
 
     # Rows with a match are few.  They are written once, so that their row numbers hold if a task is repeated.
     matches = F.regexp_extract_all(text_column, F.lit(ANY), F.lit(0))
     rows = docs.where(found).select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), matches.alias("matches"), F.split(text_column, ANY, -1).alias("gaps")
     )
-    around = F.transform("gaps", lambda gap, i: F.concat(
-        F.array(_part(None, gap)), F.coalesce(F.get(F.transform("matches", _parts), i), F.array().cast("array<struct<kind:string,value:string>>"))
-    ))
+    # There is one gap more than matches.
+    around = F.zip_with("gaps", "matches", lambda gap, match: F.when(
+        match.isNotNull(), F.concat(F.array(_part(None, gap)), _parts(match))
+    ).otherwise(F.array(_part(None, gap))))
     rows = rows.select("doc", F.flatten(around).alias("parts"))
     rows.select(F.monotonically_increasing_id().alias("row"), "doc", _with_mentions(F.col("parts")).alias("parts")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")

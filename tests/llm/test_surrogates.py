@@ -2,7 +2,9 @@
 
 import re
 
-from tertulia.llm.surrogates import documents_with_surrogates, replace_personal_data
+from pyspark.sql import functions as F
+
+from tertulia.llm.surrogates import ANY, FEMALE_TITLES, MALE_TITLES, PATTERNS, documents_with_surrogates, replace_personal_data
 
 EMAIL = r"[\w.]+@[\w.-]+\w"
 
@@ -78,6 +80,31 @@ def test_later_mentions_of_a_name(spark):
     assert family != "Smith" and other == "A smith, Smith"
 
 
+def test_first_look_at_a_character_misses_nothing(spark):
+    # Every pattern, credential word and title, at the start of a text, after a letter and after a space; all made up for the test.
+    values = ["x.y@z.example", "+49 30 5550 123", "(487) 555-7209", "487 555-7209", "10.20.30.40", "4111 1111 1111 1111", "4111111111111111"]
+    values += [f"{word}: made2up3secret" for key in ("token", "key", "secret", "password") for word in (key, key.title(), key.upper())]
+    values += [f"{title} Anna Попова" for title in MALE_TITLES + FEMALE_TITLES]
+    rows = spark.createDataFrame([(f"{before}{value} {value}",) for value in values for before in ("", "a", "a ")], "text string")
+    plain = "|".join(PATTERNS[kind] for kind in ("email", "secret", "phone", "address", "card", "name"))
+    found = rows.select(*(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)) for pattern in (ANY, plain))).collect()
+    assert all(a == b and a for a, b in found)
+
+
+def test_only_texts_with_an_at_sign_are_searched_for_addresses(spark):
+    docs = spark.createDataFrame([(1, "x@y.example"), (2, "@ nobody"), (3, None), (3, None)], "doc_id long, text string")
+    new = replace_personal_data(docs, "k")
+    assert "Contains(text" in new._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.doc_id, r.n_replaced) for r in new.collect()) == [(1, 1), (2, 0), (3, 0), (3, 0)]
+
+
+def test_many_values_in_one_text(spark):
+    # Invented addresses; the text begins and ends with one.
+    (text,) = changed(spark, ", ".join(f"user{i % 7}@host.example" for i in range(50)))
+    new = text.split(", ")
+    assert len(new) == 50 and len(set(new)) == 7 and all(new[i] == new[i % 7] for i in range(50)) and "user0@" not in text
+
+
 def test_many_values_stay_distinct(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('Mr Family', translate(cast(id AS string), '0123456789', 'abcdefghij'), ' 10.0.', id div 250, '.', id % 250) AS text")
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
