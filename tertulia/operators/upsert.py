@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,8 +51,22 @@ def merge_batch(current: DataFrame | None, batch: DataFrame, **dealt_by: Column)
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest version of every part of the table, with its ``part``; older versions are not read."""
     rows = spark.read.schema(StructType([*POSTS.fields, *_PLACE.fields])).parquet(table_dir)
-    newest = rows.groupBy("part").agg(F.max("version").alias("version")).collect()
-    return rows.where(F.concat_ws("/", "part", "version").isin([f"{r.part}/{r.version}" for r in newest])).drop("version")
+    newest = {}
+    # Folder names tell which versions there are, so no row is read for it.
+    for file in rows.inputFiles():
+        version, part = map(int, re.search(r"/version=(\d+)/part=(\d+)/[^/]*$", file).groups())
+        newest[part] = max(version, newest.get(part, 0))
+    return rows.where(F.concat_ws("/", "part", "version").isin([f"{part}/{version}" for part, version in newest.items()])).drop("version")
+
+
+def _touched(batch: DataFrame, part: Column, parts: int) -> list[int]:
+    """The parts that ``batch`` has posts in.  The first rows of a large batch are nearly always in all of them."""
+    numbers, most = batch.select(part.alias("part")), 16 * parts
+    first = numbers.take(most)
+    touched = {r.part for r in first}
+    if len(first) == most and len(touched) < parts:
+        touched = {r.part for r in numbers.distinct().collect()}
+    return sorted(touched)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, table_dir: str, version: int, parts: int = PARTS) -> DataFrame:
@@ -64,8 +80,7 @@ def upsert(spark: SparkSession, batch: DataFrame, table_dir: str, version: int,
     part = F.pmod(number, F.lit(parts)).cast("int")
     current = None
     if version:
-        touched = [r[0] for r in batch.select(part).distinct().collect()]
-        current = _stored(spark, table_dir).where(F.col("part").isin(touched))
+        current = _stored(spark, table_dir).where(F.col("part").isin(_touched(batch, part, parts)))
     # One shuffle serves both the merge and the files.
     merged = merge_batch(current, batch, part=part, slice=F.pmod(F.shiftright(number, 32), F.lit(SLICES)))
     merged.drop("slice").write.partitionBy("part").parquet(f"{table_dir}/version={version}")

@@ -9,6 +9,8 @@ from tertulia.sources.json_lines import ingest_posts
 from tertulia.sources.tables import load
 from tertulia.schemas import POSTS
 
+from tests.builders import post, posts_df
+
 
 def test_ingest_quarantines_unreadable_lines(spark, tmp_path):
     # Documents made up for the test.
@@ -131,3 +133,23 @@ def test_upsert_shuffles_posts_once(spark, odd, tmp_path, monkeypatch):
     table = upsert(spark, posts, str(tmp_path / "posts"), 0)
     assert len(plans) == 1 and plans[0].count("Exchange") == 1, plans
     assert table.count() == posts.select("id").distinct().count()
+
+
+def test_upsert_reads_no_stored_row_to_list_versions(spark, tmp_path, monkeypatch):
+    rows, collected, frame = [post(f"69aa{i:04x}", post_id=i) for i in range(40)], [], type(spark.range(0))
+    collect = frame.collect
+    upsert(spark, posts_df(spark, rows), str(tmp_path / "posts"), 0, parts=4)
+    monkeypatch.setattr(frame, "collect", lambda self: (collected.append(self), collect(self))[1])
+    table = upsert(spark, posts_df(spark, rows[:20]), str(tmp_path / "posts"), 1, parts=4)
+    assert collected and not [df for df in collected if df.inputFiles()]
+    assert table.count() == 40
+
+
+def test_upsert_finds_every_touched_part(spark, tmp_path):
+    # The first rows of the batch are copies of one post without an id; the post in another part comes last.
+    rows = [post(f"69aa{i:04x}", post_id=i) for i in range(40)]
+    upsert(spark, posts_df(spark, rows), str(tmp_path / "posts"), 0, parts=4)
+    copy = (*post("69ab0000")[:1], None, *post("69ab0000")[2:])
+    late = [post(f"69ac{i:04x}", post_id=i) for i in range(40)]
+    table = upsert(spark, posts_df(spark, [copy] * 100 + late).coalesce(1), str(tmp_path / "posts"), 1, parts=4).collect()
+    assert len(table) == 41 and {r._id for r in table} == {"69ab0000", *(r[0] for r in late)}
