@@ -55,7 +55,8 @@ def lost_records(published: DataFrame, arrived: DataFrame, clock_dir: str, max_d
 
 def start_feed_losses(published: DataFrame, arrived: DataFrame, clock_dir: str, target: StreamTarget, **trigger) -> StreamingQuery:
     """Append each lost record once to the table of losses, also after a restart from the checkpoint."""
-    tick(published.sparkSession.createDataFrame([], CLOCK), clock_dir)
+    no_times = published.sparkSession.range(0).select(F.timestamp_micros("id").alias("at"))
+    tick(no_times, clock_dir)
     return append_files(lost_records(published, arrived, clock_dir), target, **trigger)
 
 
@@ -66,11 +67,17 @@ def losses_table(spark: SparkSession, target: StreamTarget) -> DataFrame:
 def feed_losses(published: DataFrame, arrived: DataFrame, ended: DataFrame, folder: str) -> DataFrame:
     """Read both streams to their end and return every loss, those of the newest poll included.
 
+    While records keep arriving, this goes on; ``start_feed_losses`` watches a feed without an end.
     ``ended`` holds one time ``at``, far enough after the last record that
     nothing can still arrive in time; it goes to the clock once all is read.
     """
     target, clock_dir = StreamTarget.under(folder), f"{folder}/clock"
-    start_feed_losses(published, arrived, clock_dir, target)
-    tick(ended, clock_dir)
-    start_feed_losses(published, arrived, clock_dir, target)
+    # A second run would first load all waiting records from the checkpoint again.
+    query = start_feed_losses(published, arrived, clock_dir, target, available_now=False, wait=False)
+    try:
+        query.processAllAvailable()
+        tick(ended, clock_dir)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return losses_table(published.sparkSession, target)
